@@ -19,14 +19,19 @@ def with_visit_day(df: DataFrame, text: str = "date", name: str = "visit_day") -
     return df.withColumn(name, parse_day(text))
 
 
+def decimal_to_double(c: Column) -> Column:
+    """The double nearest to a decimal (through its exact text, so rounded once)."""
+    return c.cast("string").cast("double")
+
+
 def money_sum(col: str) -> Column:
     """Exact sum of a money column (nulls and NaN skipped), 0 when nothing is summed."""
-    return F.coalesce(F.sum(F.col(col).try_cast(MONEY_DECIMAL)).cast("double"), F.lit(0.0))
+    return F.coalesce(money_sum_or_null(col), F.lit(0.0))
 
 
 def money_sum_or_null(col: str) -> Column:
     """Exact sum of a money column, null when nothing is summed."""
-    return F.sum(F.col(col).try_cast(MONEY_DECIMAL)).cast("double")
+    return decimal_to_double(F.sum(F.col(col).try_cast(MONEY_DECIMAL)))
 
 
 def money_mean(col: str) -> Column:

@@ -40,18 +40,34 @@ def rep_revenue(df: DataFrame) -> DataFrame:
               .groupBy("sales_rep").agg(money_sum("revenue_impact").alias("revenue")))
 
 
+def rep_totals(df: DataFrame) -> DataFrame:
+    """One row: reps (distinct non-null reps) and mean_rep_revenue.
+
+    The mean of the per-rep sums equals the exact revenue of rows with a rep
+    divided by the number of reps, so it is computed that way in one pass
+    and does not depend on summation order.
+    """
+    with_rep = df.where(F.col("sales_rep").isNotNull())
+    return with_rep.agg(F.count_distinct("sales_rep").alias("reps"),
+                        money_sum("revenue_impact").alias("_rep_revenue")) \
+        .select("reps", F.when(F.col("reps") > 0, F.col("_rep_revenue") / F.col("reps"))
+                .alias("mean_rep_revenue"))
+
+
 def rep_performance(df: DataFrame, prior_factor: float = 0.88, reps: DataFrame | None = None) -> DataFrame:
     """Mean over reps of each rep's revenue sum, with assumed previous and delta.
 
-    With ``reps`` (a one-column table of rep names) idle reps count with 0.
+    With ``reps`` (a one-column table of rep names) the mean runs over that
+    list, so idle reps count with 0 and reps outside it are left out.
     """
-    per_rep = rep_revenue(df)
-    if reps is not None:
-        per_rep = reps.select("sales_rep").distinct().join(per_rep, "sales_rep", "left") \
-                      .fillna({"revenue": 0.0})
-    return (per_rep.agg(F.count(F.lit(1)).alias("reps"), F.avg("revenue").alias("mean_rep_revenue"))
-                   .withColumn("assumed_previous", F.col("mean_rep_revenue") * F.lit(float(prior_factor)))
-                   .withColumn("delta", F.col("mean_rep_revenue") - F.col("assumed_previous")))
+    if reps is None:
+        base = rep_totals(df)
+    else:
+        per_rep = F.broadcast(reps.select("sales_rep").distinct()).join(
+            rep_revenue(df), "sales_rep", "left").fillna({"revenue": 0.0})
+        base = per_rep.agg(F.count(F.lit(1)).alias("reps"), F.avg("revenue").alias("mean_rep_revenue"))
+    return (base.withColumn("assumed_previous", F.col("mean_rep_revenue") * F.lit(float(prior_factor)))
+                .withColumn("delta", F.col("mean_rep_revenue") - F.col("assumed_previous")))
 
 
 def deals_closed(df: DataFrame, prior_factor: float = 0.9) -> DataFrame:
@@ -178,7 +194,7 @@ def segment_kpis(slice_df: DataFrame) -> DataFrame:
         count_true("conversion").alias("conversions"),
         money_sum("revenue_impact").alias("total_revenue"),
         F.count_distinct("client_ip").alias("users"))
-    mean_rep = rep_revenue(slice_df).agg(F.avg("revenue")).scalar()
+    mean_rep = rep_totals(slice_df).select("mean_rep_revenue").scalar()
     return totals.select(
         "visits", "conversions", rate_percent(F.col("conversions"), F.col("visits")).alias("rate"),
         "total_revenue", mean_rep.alias("mean_rep_revenue"), "users")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from . import duckdb_sql as sql
 from ..functions.nulls import all_present
 from ..model.features import feature_array, fit_layout, one_hot_ones, standardize as scale
 from ..model.forest import labelled_rows
@@ -44,3 +45,22 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balancing weight per conversion class over the labelled complete visits."""
     return weights(labelled_rows(read_visits(spark, data_dir), LEAD_INPUTS))
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+
+_LABELLED = f"SELECT * FROM visits WHERE conversion IS NOT NULL AND {sql.LEAD_INPUTS_PRESENT}"
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT conversion, CAST(COUNT(*) AS BIGINT) AS rows FROM ({_LABELLED}) l GROUP BY 1)
+SELECT conversion, rows, CAST(SUM(rows) OVER () AS DOUBLE) / (COUNT(*) OVER () * rows) AS weight FROM c
+"""
+
+STANDARDIZE_SQL = (
+    f"WITH l AS ({_LABELLED}), s AS (SELECT "
+    + ", ".join(f"AVG(CAST({c} AS DOUBLE)) AS m_{c}, STDDEV_POP(CAST({c} AS DOUBLE)) AS s_{c}"
+                for c in LEAD_NUMERIC)
+    + " FROM l) SELECT visit_id, "
+    + ", ".join(f"(CAST({c} AS DOUBLE) - m_{c}) / CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 1 ELSE s_{c} END "
+                f"AS z_{c}" for c in LEAD_NUMERIC)
+    + " FROM l, s")

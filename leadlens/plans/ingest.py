@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import duckdb_sql as sql
 from ..operators.quality import dedupe_visits as dedupe, split_by_rules, validate_visits as validate
 from ..session import work_path
 from ..sources.sinks import export_csv, read_csv_text, write_table
@@ -69,3 +70,34 @@ def export_visits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(visits: DataFrame) -> DataFrame:
     """Rows breaking a rule with the rule names (no tables written)."""
     return validate(visits)
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+
+DEDUPE_VISITS_SQL = "SELECT DISTINCT * FROM visits"
+
+VALIDATE_VISITS_SQL = f"""
+WITH c AS (
+  SELECT visit_id, list_filter([
+      CASE WHEN feedback_rating IS NOT NULL AND NOT (feedback_rating BETWEEN 1 AND 5) THEN 'rating' END,
+      CASE WHEN session_duration IS NOT NULL AND session_duration < 0 THEN 'duration' END,
+      CASE WHEN pages_per_visit IS NOT NULL AND pages_per_visit < 1 THEN 'pages' END,
+      CASE WHEN ai_success_rate IS NOT NULL AND NOT {sql.is_nan("ai_success_rate")}
+                AND NOT (ai_success_rate BETWEEN 0 AND 1) THEN 'success' END,
+      CASE WHEN "date" IS NOT NULL AND {sql.VISIT_DAY} IS NULL THEN 'date' END], lambda x: x IS NOT NULL) AS broken
+  FROM visits)
+SELECT visit_id, broken FROM c WHERE len(broken) > 0
+"""
+
+
+def _coerce(col: str) -> str:
+    t = f"trim(CASE WHEN regexp_matches(trim({col}), '^\"[\\s\\S]*\"$') AND length(trim({col})) >= 2 " \
+        f"THEN substr(trim({col}), 2, length(trim({col})) - 2) ELSE trim({col}) END)"
+    return (f"CASE WHEN {t} IN ('True', 'true') THEN 1.0 WHEN {t} IN ('False', 'false') THEN 0.0 "
+            f"WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+COERCE_NUMERIC_SQL = (f"SELECT visit_id, CAST({_coerce('conversion')} AS DOUBLE) AS conversion_num, "
+                      f"CAST({_coerce('bounce_rate')} AS DOUBLE) AS bounce_num, "
+                      f"CAST({_coerce('feedback_rating')} AS DOUBLE) AS rating_num FROM visit_text")

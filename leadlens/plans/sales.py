@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import duckdb_sql as sql
 from ..operators import sales as ops
 from ..operators.slices import filter_segment
 from ..sources.tables import read_category_levels, read_visits
@@ -90,3 +91,134 @@ def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's quarterly deals, rate and revenue."""
     return ops.rep_quarter_scorecard(read_visits(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+
+CONVERSION_KPI_SQL = """
+WITH b AS (
+  SELECT CAST(COUNT(*) AS BIGINT) AS visits,
+         CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS conversions
+  FROM visits),
+r AS (SELECT *, CASE WHEN visits = 0 THEN 0.0 ELSE conversions * CAST(100 AS DOUBLE) / visits END AS rate FROM b)
+SELECT visits, conversions, rate, rate * CAST(0.9 AS DOUBLE) AS assumed_previous,
+       rate - rate * CAST(0.9 AS DOUBLE) AS delta
+FROM r
+"""
+
+REVENUE_KPI_SQL = f"""
+WITH t AS (SELECT {sql.money_sum0()} AS total_revenue FROM visits)
+SELECT total_revenue, total_revenue * CAST(0.85 AS DOUBLE) AS assumed_previous,
+       total_revenue - total_revenue * CAST(0.85 AS DOUBLE) AS delta
+FROM t
+"""
+
+REP_PERFORMANCE_SQL = f"""
+WITH t AS (
+  SELECT CAST(COUNT(DISTINCT sales_rep) AS BIGINT) AS reps, {sql.money_sum0()} AS rev
+  FROM visits WHERE sales_rep IS NOT NULL),
+m AS (SELECT reps, CASE WHEN reps > 0 THEN rev / reps END AS mean_rep_revenue FROM t)
+SELECT reps, mean_rep_revenue, mean_rep_revenue * CAST(0.88 AS DOUBLE) AS assumed_previous,
+       mean_rep_revenue - mean_rep_revenue * CAST(0.88 AS DOUBLE) AS delta
+FROM m
+"""
+
+DEALS_CLOSED_SQL = """
+WITH d AS (SELECT CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS deals FROM visits)
+SELECT deals, CAST(trunc(CAST(deals AS DOUBLE) - CAST(0.9 AS DOUBLE) * CAST(deals AS DOUBLE)) AS BIGINT) AS delta
+FROM d
+"""
+
+AVG_DEAL_REVENUE_SQL = f"""
+WITH a AS (SELECT {sql.money_sum()} / COUNT(revenue_impact) AS avg_revenue FROM visits)
+SELECT avg_revenue, CAST(1000 AS DOUBLE) AS benchmark, avg_revenue - CAST(1000 AS DOUBLE) AS gap FROM a
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH v AS ({sql.VISITS_WITH_DAY})
+SELECT strftime(visit_day, '%Y-%m') AS month, strftime(MIN(visit_day), '%b %Y') AS label,
+       {sql.money_sum0()} AS revenue
+FROM v WHERE visit_day IS NOT NULL GROUP BY 1
+"""
+
+REVENUE_FORECAST_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL})
+SELECT month, revenue,
+       AVG(revenue) OVER (ORDER BY month ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) * CAST(1.05 AS DOUBLE) AS forecast
+FROM m
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH a AS (SELECT country_code, {sql.money_sum0()} AS revenue FROM visits
+           WHERE country_code IS NOT NULL GROUP BY 1)
+SELECT country_code, revenue, MAX(revenue) OVER () AS max_revenue FROM a
+"""
+
+REVENUE_BY_PRODUCT_SQL = f"""
+WITH a AS (SELECT product, {sql.money_sum0()} AS revenue FROM visits
+           WHERE product IS NOT NULL GROUP BY 1)
+SELECT product, revenue,
+       CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, product) AS INTEGER) AS position,
+       MAX(revenue) OVER () AS max_revenue
+FROM a
+"""
+
+COMPLETE_GROUPS_SQL = f"""
+WITH a AS (SELECT product, {sql.money_sum0()} AS revenue FROM visits
+           WHERE product IS NOT NULL GROUP BY 1)
+SELECT l.level AS product, CAST(l.position AS INTEGER) AS position, COALESCE(a.revenue, 0.0) AS revenue
+FROM category_levels l LEFT JOIN a ON a.product = l.level
+WHERE l.dimension = 'product'
+"""
+
+FUNNEL_SQL = """
+WITH a AS (SELECT funnel_stage, CAST(COUNT(*) AS BIGINT) AS rows FROM visits
+           WHERE funnel_stage IS NOT NULL GROUP BY 1),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY funnel_stage DESC) AS INTEGER) AS position FROM a)
+SELECT funnel_stage, rows, position,
+       rows * CAST(100 AS DOUBLE) / MAX(CASE WHEN position = 1 THEN rows END) OVER () AS percent_of_first
+FROM r
+"""
+
+HEALTH_BAND_SQL = f"""
+WITH k AS ({CONVERSION_KPI_SQL})
+SELECT rate,
+       CASE WHEN rate >= 75 THEN 'Good' WHEN rate >= 50 THEN 'OK' WHEN rate < 50 THEN 'Poor' END AS band,
+       rate >= 75 AS meets_target
+FROM k
+"""
+
+SEGMENT_KPIS_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({sql.VISITS_WITH_DAY}) v
+  WHERE country IN ('Germany', 'India') AND customer_type IN ('New', 'Partner')
+    AND visit_day >= DATE '2024-04-01' AND visit_day < DATE '2024-07-01'),
+t AS (
+  SELECT CAST(COUNT(*) AS BIGINT) AS visits, CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS conversions,
+         {sql.money_sum0()} AS total_revenue, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users
+  FROM s),
+r AS (
+  SELECT CAST(COUNT(DISTINCT sales_rep) AS BIGINT) AS reps, {sql.money_sum0()} AS rev
+  FROM s WHERE sales_rep IS NOT NULL)
+SELECT visits, conversions, CASE WHEN visits = 0 THEN 0.0 ELSE conversions * CAST(100 AS DOUBLE) / visits END AS rate,
+       total_revenue, CASE WHEN reps > 0 THEN rev / reps END AS mean_rep_revenue, users
+FROM t, r
+"""
+
+REP_QUARTER_SCORECARD_SQL = f"""
+WITH v AS ({sql.VISITS_WITH_DAY})
+SELECT sales_rep, {sql.quarter()} AS quarter, CAST(COUNT(*) AS BIGINT) AS visits,
+       CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS deals,
+       COALESCE(COUNT_IF(conversion), 0) * CAST(100 AS DOUBLE) / COUNT(*) AS rate,
+       {sql.money_sum0()} AS revenue,
+       {sql.money_sum()} / COUNT(revenue_impact) AS avg_revenue
+FROM v WHERE sales_rep IS NOT NULL AND visit_day IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DISPLAY_LABELS_SQL = f"""
+WITH k AS ({CONVERSION_KPI_SQL}), a AS ({AVG_DEAL_REVENUE_SQL})
+SELECT printf('%.1f', rate) || '%' AS rate_label, printf('%.1f', delta) || '%' AS delta_label,
+       printf('%.2f', avg_revenue) AS avg_label
+FROM k, a
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import duckdb_sql as sql
 from ..operators import traffic as ops
 from ..sources.tables import read_visits
 
@@ -66,3 +67,85 @@ def top_countries_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_quarter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, sessions and bounce share per country code and quarter."""
     return ops.country_quarter_traffic(read_visits(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the tables as views) stating what each job returns.
+
+USERS_BY_COUNTRY_SQL = """
+WITH a AS (SELECT country_code, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users FROM visits
+           WHERE country_code IS NOT NULL GROUP BY 1)
+SELECT country_code, users,
+       CAST(ROW_NUMBER() OVER (ORDER BY users DESC, country_code) AS INTEGER) AS position,
+       MAX(users) OVER () AS max_users
+FROM a
+"""
+
+_QUARTER_COUNTS = f"""
+SELECT {sql.quarter()} AS quarter, CAST(COUNT(*) AS BIGINT) AS rows
+FROM ({sql.VISITS_WITH_DAY}) v WHERE visit_day IS NOT NULL GROUP BY 1
+"""
+
+BUSIEST_QUARTER_SQL = f"""
+SELECT quarter, rows FROM ({_QUARTER_COUNTS}) q ORDER BY rows DESC, quarter LIMIT 1
+"""
+
+_BUSIEST_WEEKS = f"""
+SELECT *, {sql.week_ending()} AS week_ending
+FROM ({sql.VISITS_WITH_DAY}) v
+WHERE visit_day IS NOT NULL AND {sql.quarter()} = (SELECT quarter FROM ({BUSIEST_QUARTER_SQL}) b)
+"""
+
+WEEKLY_USERS_SQL = f"""
+SELECT week_ending, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users FROM ({_BUSIEST_WEEKS}) w GROUP BY 1
+"""
+
+WEEKLY_SESSIONS_SQL = f"""
+SELECT week_ending, CAST(COUNT(session_duration) AS BIGINT) AS sessions FROM ({_BUSIEST_WEEKS}) w GROUP BY 1
+"""
+
+BOUNCE_BY_DEVICE_SQL = """
+SELECT device_type, CAST(COUNT(*) AS BIGINT) AS rows, AVG(CAST(bounce_rate AS DOUBLE)) AS bounce_share
+FROM visits WHERE device_type IS NOT NULL GROUP BY 1
+"""
+
+QUARTER_OVER_QUARTER_SQL = f"""
+WITH q AS (
+  SELECT {sql.quarter()} AS quarter, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users,
+         CAST(COUNT(session_duration) AS BIGINT) AS sessions
+  FROM ({sql.VISITS_WITH_DAY}) v WHERE visit_day IS NOT NULL GROUP BY 1),
+cur AS (SELECT * FROM q WHERE quarter = (SELECT quarter FROM ({BUSIEST_QUARTER_SQL}) b)),
+prev AS (SELECT * FROM q WHERE quarter < (SELECT quarter FROM cur) ORDER BY quarter DESC LIMIT 1)
+SELECT cur.quarter, cur.users, cur.sessions, prev.quarter AS previous_quarter,
+       CAST(COALESCE(prev.users, 0) AS BIGINT) AS previous_users,
+       CAST(COALESCE(prev.sessions, 0) AS BIGINT) AS previous_sessions,
+       CAST(cur.users - COALESCE(prev.users, 0) AS BIGINT) AS users_delta,
+       CAST(cur.sessions - COALESCE(prev.sessions, 0) AS BIGINT) AS sessions_delta
+FROM cur LEFT JOIN prev ON TRUE
+"""
+
+
+def _share_sql(col: str) -> str:
+    return f"""
+WITH a AS (SELECT {col}, CAST(COUNT(*) AS BIGINT) AS rows FROM visits WHERE {col} IS NOT NULL GROUP BY 1)
+SELECT {col}, rows, rows * CAST(100 AS DOUBLE) / SUM(rows) OVER () AS percent FROM a
+"""
+
+
+DEVICE_SHARE_SQL = _share_sql("device_type")
+LEAD_SOURCE_SHARE_SQL = _share_sql("lead_source")
+
+TOP_COUNTRIES_BY_DURATION_SQL = """
+WITH a AS (SELECT country, AVG(session_duration) AS avg_duration FROM visits
+           WHERE country IS NOT NULL GROUP BY 1)
+SELECT country, avg_duration,
+       CAST(ROW_NUMBER() OVER (ORDER BY avg_duration DESC NULLS LAST, country) AS INTEGER) AS position
+FROM a ORDER BY avg_duration DESC NULLS LAST, country LIMIT 10
+"""
+
+COUNTRY_QUARTER_TRAFFIC_SQL = f"""
+SELECT country_code, {sql.quarter()} AS quarter, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users,
+       CAST(COUNT(session_duration) AS BIGINT) AS sessions, AVG(CAST(bounce_rate AS DOUBLE)) AS bounce_share
+FROM ({sql.VISITS_WITH_DAY}) v
+WHERE visit_day IS NOT NULL AND country_code IS NOT NULL
+GROUP BY 1, 2
+"""

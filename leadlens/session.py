@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "leadlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the settings the operators are tuned for.
 
     Adaptive query execution coalesces small shuffle partitions and splits
@@ -32,6 +32,8 @@ def build_session(app_name: str = "leadlens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -41,9 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session has none: a model store or a lineage cut on a
     machine-local folder would not survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
