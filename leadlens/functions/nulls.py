@@ -34,3 +34,22 @@ def nan_to_null(df: DataFrame, name: str) -> Column:
     """The column with NaN turned into null (unchanged for non-float columns)."""
     c = F.col(name)
     return F.when(~F.isnan(c), c) if _is_float(df, name) else c
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def value_sql(df: DataFrame, name: str) -> str:
+    """SQL text of the column as a double with NaN turned into null."""
+    q = quote(name)
+    if _is_float(df, name):
+        return f"CAST(CASE WHEN isnan({q}) THEN NULL ELSE {q} END AS DOUBLE)"
+    return f"CAST({q} AS DOUBLE)"
+
+
+def missing_sql(df: DataFrame, name: str) -> str:
+    """SQL text that is true where the column is null, or NaN in a float column."""
+    q = quote(name)
+    return f"({q} IS NULL OR isnan({q}))" if _is_float(df, name) else f"({q} IS NULL)"

@@ -126,6 +126,13 @@ def fit_forest(train: DataFrame, layout: FeatureLayout, params: ForestParams,
     """Fit the pipeline on labelled rows with balancing weights."""
     prepared = with_class_weight(train, label).withColumn("label", F.col(label).cast("double"))
     prepared = prepared.select(*layout.numeric, *layout.categorical, "label", "weight")
+    # Spark ML trains trees level by level with one pass over the data per
+    # level; the passes run one task per input partition.  A table stored as
+    # a few large files would train on a few cores, so spread the rows over
+    # the cluster's default parallelism first.
+    parallelism = prepared.sparkSession.sparkContext.defaultParallelism
+    if prepared.rdd.getNumPartitions() < parallelism:
+        prepared = prepared.repartition(parallelism)
     model = _pipeline(layout, params, scaled).fit(prepared)
     return ForestScorer(model, layout)
 

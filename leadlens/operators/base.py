@@ -12,6 +12,18 @@ from ..functions.dates import parse_day
 MONEY_DECIMAL = "decimal(28,6)"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over at least the cluster's default parallelism.
+
+    A table stored as one large row group is read by one task; before an
+    operator that expands every row many times, such input is repartitioned
+    so all cores share the work.  Input that is already split (any large
+    table) passes through untouched, without a shuffle.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+
+
 def with_visit_day(df: DataFrame, text: str = "date", name: str = "visit_day") -> DataFrame:
     """Add the parsed visit day unless the table already has it."""
     if name in df.columns:

@@ -13,9 +13,12 @@ these helpers need ``spark.checkpoint.dir`` to name a shared folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .base import spread
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -48,7 +51,9 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
     # is not fixed: a re-evaluation could cut the ranges elsewhere.  A reliable
     # checkpoint (in spark.checkpoint.dir) fixes one cut for both uses below
     # and survives the loss of an executor.
-    local = local.checkpoint(eager=True)
+    kept = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local = kept.checkpoint(eager=True)
+    kept.unpersist()
     # One row per range partition: a table of at most `n` rows.
     totals = local.groupBy("_part").agg(*[F.first(f"_t_{k}").alias(f"_t_{k}") for k in names])
     prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,9 +90,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     then locate the two order statistics around each wanted rank.  No task
     ever holds a whole column.
     """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("cv")).select("cv.column", "cv.value")
+    stacked = spread(df.select(*columns)).selectExpr("inline(array(" + ", ".join(
+        f"named_struct('column', '{c}', 'value', CAST(`{c}` AS DOUBLE))" for c in columns) + "))")
     stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(counts, [F.col("column"), F.col("value")], {"before": F.col("cnt")},
