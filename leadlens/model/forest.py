@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.nulls import all_present
-from ..operators.scoring import PROBA, accuracy as accuracy_table, roc_auc
+from ..operators.base import spread
+from ..operators.scoring import PROBA, roc_auc
 from ..schema import ENGAGEMENT_INPUTS, LABEL, LEAD_CATEGORICAL, LEAD_NUMERIC
 from .features import FeatureLayout, fit_layout
 from .split import SEED, assign_split, with_class_weight
@@ -39,7 +40,12 @@ class ForestParams:
     max_depth: int
     min_leaf: int = 1
     seed: int = SEED
-    max_bins: int = 64
+    max_bins: int = 32
+    # Node statistics gathered per pass over the data: more nodes per pass
+    # means fewer passes.  Node ids are cached between passes instead of
+    # shipping the growing trees to every task.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 LEAD_PARAMS = ForestParams(num_trees=200, max_depth=10, min_leaf=5)
@@ -69,7 +75,7 @@ class ForestScorer:
         ``neutralize`` lists categories scored as their baseline level.
         """
         cols = df.columns
-        rows = self.scorable(df)
+        rows = spread(self.scorable(df))
         feed = rows
         for c in neutralize:
             feed = feed.withColumn(c, F.lit(self.layout.categorical[c][0]))
@@ -79,22 +85,22 @@ class ForestScorer:
             out.select(*[F.col(c) for c in cols if c not in neutralize], proba.alias(name))
 
     def score_keep_all(self, df: DataFrame, name: str = PROBA) -> DataFrame:
-        """Every row of ``df``; the probability is null where an input is missing."""
-        ok = all_present(df, self.inputs)
+        """Every row of ``df``; the probability is null where an input is missing.
+
+        Rows with a missing input are fed placeholder inputs (0, or the
+        baseline level) so the per-row transform runs, and their score is
+        nulled afterwards.
+        """
         cols = df.columns
-        tagged = df.withColumn("_ok", ok)
-        fill = {c: (0.0 if c in self.layout.numeric else "") for c in self.inputs}
-        safe = tagged
+        ok = all_present(df, self.inputs)
+        safe = spread(df).withColumn("_ok", ok)
         for c in self.inputs:
-            dtype = df.schema[c].dataType.simpleString()
-            if c in self.layout.numeric:
-                safe = safe.withColumn(c, F.when(F.col("_ok"), F.col(c)).otherwise(F.lit(0).cast(dtype)))
-            else:
-                safe = safe.withColumn(c, F.when(F.col("_ok"), F.col(c)).otherwise(F.lit(fill[c])))
+            placeholder = (F.lit(0).cast(df.schema[c].dataType) if c in self.layout.numeric
+                           else F.lit(self.layout.categorical[c][0]))
+            safe = safe.withColumn(c, F.when(F.col("_ok"), F.col(c)).otherwise(placeholder))
         out = self.pipeline.transform(safe)
         proba = F.when(F.col("_ok"), vector_to_array(F.col("probability"))[1])
-        restored = out.select(*[F.col(c) for c in cols], proba.alias(name), "_ok")
-        return restored.drop("_ok")
+        return out.select(*[F.col(c) for c in cols], proba.alias(name))
 
     def feature_importance(self) -> list[tuple[str, float]]:
         """(feature name, impurity importance) in layout order; importances sum to 1."""
@@ -112,7 +118,8 @@ def _pipeline(layout: FeatureLayout, params: ForestParams, scaled: bool) -> Pipe
         RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                numTrees=params.num_trees, maxDepth=params.max_depth,
                                minInstancesPerNode=params.min_leaf, maxBins=params.max_bins,
-                               featureSubsetStrategy=subset, seed=params.seed),
+                               featureSubsetStrategy=subset, seed=params.seed,
+                               maxMemoryInMB=params.max_memory_mb, cacheNodeIds=params.cache_node_ids),
     ])
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_key, month_label, quarter_label
 from ..functions.labels import health_band, money_label, percent_label, fixed, HEALTH_TARGET
-from .base import (count_true, money_mean, money_sum, money_sum_or_null, over_all, rank_rows,
-                   rate_percent, with_visit_day)
+from .base import count_true, money_mean, money_sum, over_all, rank_rows, rate_percent, with_visit_day
 
 
 def conversion_kpi(df: DataFrame, prior_factor: float = 0.9) -> DataFrame:

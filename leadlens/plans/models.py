@@ -25,7 +25,7 @@ from ..sources.tables import read_lead_batch, read_visits, read_whatif
 
 _TRAINERS = {"lead": fit_lead, "engagement": train_engagement_model}
 # Bumped whenever training or the stored layout changes, so older stores are not reused.
-STORE_FORMAT = "3"
+STORE_FORMAT = "5"
 
 
 def model_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
@@ -42,6 +42,11 @@ def _load(spark: SparkSession, folder: str) -> tuple[ForestScorer, DataFrame] |
         return None
 
 
+def is_stored(spark: SparkSession, data_dir: str, kind: str = "lead") -> bool:
+    """Whether the ``kind`` model of this data folder is already stored."""
+    return _load(spark, model_folder(spark, data_dir, kind)) is not None
+
+
 def fitted_model(spark: SparkSession, data_dir: str, kind: str = "lead") -> tuple[ForestScorer, DataFrame, str]:
     """(scorer, per-split metrics, folder): loaded when stored, else fitted and stored.
 
