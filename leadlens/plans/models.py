@@ -54,12 +54,12 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str = "lead") -> tupl
     """
     folder = model_folder(spark, data_dir, kind)
     found = _load(spark, folder)
-    if found is None:
-        scorer, metrics = _TRAINERS[kind](read_visits(spark, data_dir))
-        save_scorer(scorer, folder)
-        write_table(metrics, f"{folder}/metrics")
-        found = _load(spark, folder)
-    return found[0], found[1], folder
+    if found is not None:
+        return found[0], found[1], folder
+    scorer, metrics = _TRAINERS[kind](read_visits(spark, data_dir))
+    save_scorer(scorer, folder)
+    write_table(metrics, f"{folder}/metrics")
+    return scorer, spark.read.parquet(f"{folder}/metrics"), folder
 
 
 def train_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
