@@ -1,5 +1,7 @@
 """Report bundles equal their member operators over the same slice."""
 
+import pytest
+
 from leadlens.model.forest import ForestParams, train_lead_model
 from leadlens.operators import sales, scoring, traffic
 from leadlens.operators.slices import filter_rep, filter_segment
@@ -8,7 +10,11 @@ from leadlens.sources.tables import read_visits
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=str)
+    return sorted(map(tuple, df.collect()), key=lambda r: str(r[0]))
+
+
+def _approx_rows(df):
+    return [tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in r) for r in _rows(df)]
 
 
 def test_traffic_bundle_matches_members(spark, sf001):
@@ -29,4 +35,5 @@ def test_sales_bundle_scores_once_and_matches_members(spark, sf001):
     s = filter_rep(visits, "Mara Quillon", "quarterly", "2023Q4")
     assert _rows(bundle["funnel"]) == _rows(sales.funnel(s))
     assert _rows(bundle["conversion_kpi"]) == _rows(sales.conversion_kpi(s))
-    assert _rows(bundle["product_forecast"]) == _rows(scoring.product_forecast(scorer.score(s)))
+    # Means of scores may differ in the last bit with the summation order.
+    assert _rows(bundle["product_forecast"]) == _approx_rows(scoring.product_forecast(scorer.score(s)))
