@@ -56,3 +56,10 @@ def test_fixed_rounds_on_binary_value(spark):
     got = df.select(labels.fixed("x", 1).alias("a"), labels.fixed("x", 2).alias("b")).collect()
     assert [r.a for r in got] == [f"{v:.1f}" for v in vals]
     assert [r.b for r in got] == [f"{v:.2f}" for v in vals]
+
+
+def test_label_columns_on_result_tables(spark):
+    from leadlens.operators.labels import with_compact_labels, with_display_labels
+    df = spark.createDataFrame([(2500000.0, 29.15, 0.125)], "revenue double, rate double, share double")
+    r = with_display_labels(with_compact_labels(df, ["revenue"], "P"), {"rate": (1, True), "share": (2, False)}).first()
+    assert (r.revenue_label, r.rate_label, r.share_label) == ("P2.5 M", f"{29.15:.1f}%", f"{0.125:.2f}")

@@ -59,3 +59,27 @@ def test_write_table_round_trip(spark, scratch):
     df = spark.createDataFrame([(1, None), (1, None), (2, 3.5)], "k long, v double")
     back = spark.read.parquet(sinks.write_table(df, f"{scratch}/t"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_typed_csv_reader_binds_by_header_name(spark, scratch):
+    # Made-up export with reordered columns, an extra column and dirty tokens.
+    path = f"{scratch}/in"
+    spark.createDataFrame(
+        [("x", "True", '"4.0"', "7", "n/a"), ("y", "1", "NA", "8", "a, b")],
+        "extra string, conversion string, feedback_rating string, visit_id string, date string") \
+        .coalesce(1).write.options(header="true", quote='"', escape='"').csv(path)
+    got = {r.visit_id: r for r in sinks.read_typed_csv(spark, path).collect()}
+    assert got[7].conversion is True and got[7].feedback_rating == 4 and got[7].extra == "x"
+    assert got[8].conversion is True and got[8].feedback_rating is None and got[8].date == "a, b"
+    assert got[7].bad_columns == [] and got[8].bad_columns == []
+
+
+def test_csv_export_then_typed_read_gives_the_table_back(spark, sf001, scratch):
+    from leadlens.sources.tables import read_visits
+    visits = read_visits(spark, sf001).limit(300)
+    path = sinks.export_csv(visits, f"{scratch}/csv")
+    back = sinks.read_typed_csv(spark, path, multi_line=True).drop("bad_columns")
+    cleaned = visits.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("float", "double") else F.col(c)
+                              for c, t in VISITS_COLUMNS])
+    assert back.select(*visits.columns).exceptAll(cleaned).count() == 0
+    assert cleaned.exceptAll(back.select(*visits.columns)).count() == 0
