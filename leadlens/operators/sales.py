@@ -210,3 +210,38 @@ def rep_quarter_scorecard(df: DataFrame) -> DataFrame:
     return agg.select("sales_rep", "quarter", "visits", "deals",
                       rate_percent(F.col("deals"), F.col("visits")).alias("rate"),
                       "revenue", "avg_revenue")
+
+
+def lead_source_conversion(df: DataFrame) -> DataFrame:
+    """Per non-null lead source: visits, deals, conversion rate and revenue,
+    ranked by rate (ties by source) so channels compare by outcome, not volume."""
+    agg = (df.where(F.col("lead_source").isNotNull()).groupBy("lead_source")
+             .agg(F.count(F.lit(1)).alias("visits"), count_true("conversion").alias("deals"),
+                  money_sum("revenue_impact").alias("revenue")))
+    rated = agg.withColumn("rate", rate_percent(F.col("deals"), F.col("visits")))
+    ranked = rank_rows(rated, [F.desc("rate"), F.asc("lead_source")])
+    return ranked.select("lead_source", "visits", "deals", "rate", "revenue", F.col("position").cast("int"))
+
+
+def monthly_conversion_trend(df: DataFrame) -> DataFrame:
+    """Visits, conversions and conversion rate per calendar month of the visit day."""
+    v = with_visit_day(df).where(F.col("visit_day").isNotNull())
+    agg = v.groupBy(month_key().alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"), count_true("conversion").alias("conversions"))
+    return agg.select("month", "visits", "conversions",
+                      rate_percent(F.col("conversions"), F.col("visits")).alias("rate"))
+
+
+def deal_size_mix(df: DataFrame, levels: DataFrame) -> DataFrame:
+    """Rows, conversion rate and revenue per expected deal size, in business order;
+    a size without visits has zero rows and revenue and a null rate."""
+    domain = (levels.where(F.col("dimension") == "deal_size")
+                    .select(F.col("level").alias("deal_size"), F.col("position").cast("int")))
+    agg = (df.where(F.col("deal_size").isNotNull()).groupBy("deal_size")
+             .agg(F.count(F.lit(1)).alias("rows"), count_true("conversion").alias("deals"),
+                  money_sum("revenue_impact").alias("revenue")))
+    # The domain is the short list of expected sizes.
+    joined = F.broadcast(domain).join(agg, "deal_size", "left")
+    return joined.select("deal_size", "position", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                         F.when(F.col("rows") > 0, F.col("deals") * F.lit(100.0) / F.col("rows")).alias("rate"),
+                         F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

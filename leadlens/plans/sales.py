@@ -93,6 +93,21 @@ def rep_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rep_quarter_scorecard(read_visits(spark, data_dir))
 
 
+def lead_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate, deals and revenue per lead source, best channel first."""
+    return ops.lead_source_conversion(read_visits(spark, data_dir))
+
+
+def monthly_conversion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, conversions and rate per calendar month."""
+    return ops.monthly_conversion_trend(read_visits(spark, data_dir))
+
+
+def deal_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, conversion rate and revenue per expected deal size."""
+    return ops.deal_size_mix(read_visits(spark, data_dir), read_category_levels(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the tables as views) stating what each job returns.
 
 CONVERSION_KPI_SQL = """
@@ -222,3 +237,33 @@ SELECT printf('%.1f', rate) || '%' AS rate_label, printf('%.1f', delta) || '%' A
        printf('%.2f', avg_revenue) AS avg_label
 FROM k, a
 """
+
+LEAD_SOURCE_CONVERSION_SQL = f"""
+WITH a AS (
+  SELECT lead_source, CAST(COUNT(*) AS BIGINT) AS visits, CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS deals,
+         {sql.money_sum0()} AS revenue
+  FROM visits WHERE lead_source IS NOT NULL GROUP BY 1),
+r AS (SELECT *, deals * CAST(100 AS DOUBLE) / visits AS rate FROM a)
+SELECT lead_source, visits, deals, rate, revenue,
+       CAST(ROW_NUMBER() OVER (ORDER BY rate DESC, lead_source) AS INTEGER) AS position
+FROM r
+"""
+
+MONTHLY_CONVERSION_TREND_SQL = f"""
+WITH v AS ({sql.VISITS_WITH_DAY})
+SELECT strftime(visit_day, '%Y-%m') AS month, CAST(COUNT(*) AS BIGINT) AS visits,
+       CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS conversions,
+       COALESCE(COUNT_IF(conversion), 0) * CAST(100 AS DOUBLE) / COUNT(*) AS rate
+FROM v WHERE visit_day IS NOT NULL GROUP BY 1
+"""
+
+DEAL_SIZE_MIX_SQL = f"""
+WITH a AS (
+  SELECT deal_size, COUNT(*) AS rows, COALESCE(COUNT_IF(conversion), 0) AS deals, {sql.money_sum0()} AS revenue
+  FROM visits WHERE deal_size IS NOT NULL GROUP BY 1)
+SELECT l.level AS deal_size, CAST(l.position AS INTEGER) AS position, CAST(COALESCE(a.rows, 0) AS BIGINT) AS rows,
+       CASE WHEN a.rows > 0 THEN a.deals * CAST(100 AS DOUBLE) / a.rows END AS rate,
+       COALESCE(a.revenue, 0.0) AS revenue
+FROM category_levels l LEFT JOIN a ON a.deal_size = l.level
+WHERE l.dimension = 'deal_size'
+"""
