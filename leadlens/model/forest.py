@@ -156,20 +156,24 @@ def split_metrics(scored: DataFrame, split: str = "split", label: str = LABEL,
 
 
 def train_lead_model(visits: DataFrame, params: ForestParams = LEAD_PARAMS, parts=LEAD_PARTS,
-                     key: str = "visit_id", label: str = LABEL) -> tuple[ForestScorer, DataFrame]:
+                     key: str = "visit_id", label: str = LABEL, numeric=None,
+                     categorical=None) -> tuple[ForestScorer, DataFrame]:
     """Fit the lead model and return it with per-split metrics.
 
-    Rows need the label and all eleven inputs; copies of a key share a split.
+    Rows need the label and every input; copies of a key share a split.
     Levels are frozen from all labelled complete rows, scaling statistics
-    from the training rows only.
+    from the training rows only.  ``numeric`` and ``categorical`` replace the
+    default inputs, for example to leave out inputs that describe the outcome.
     """
-    inputs = LEAD_NUMERIC + LEAD_CATEGORICAL
+    numeric = list(numeric) if numeric is not None else LEAD_NUMERIC
+    categorical = list(categorical) if categorical is not None else LEAD_CATEGORICAL
+    inputs = numeric + categorical
     rows = labelled_rows(visits, inputs, label)
     rows = rows.select(key, label, *inputs)
     split = assign_split(rows, parts, "train", key, label).persist()
     try:
         train = split.where(F.col("split") == "train")
-        layout = fit_layout(split, LEAD_NUMERIC, LEAD_CATEGORICAL, scale=True, scale_rows=train)
+        layout = fit_layout(split, numeric, categorical, scale=True, scale_rows=train)
         scorer = fit_forest(train, layout, params, label)
         metrics = split_metrics(scorer.score(split), "split", label).cache()
         metrics.count()

@@ -57,8 +57,15 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str = "lead") -> tupl
     if found is not None:
         return found[0], found[1], folder
     scorer, metrics = _TRAINERS[kind](read_visits(spark, data_dir))
-    save_scorer(scorer, folder)
-    write_table(metrics, f"{folder}/metrics")
+    try:
+        save_scorer(scorer, folder)
+        write_table(metrics, f"{folder}/metrics")
+    except Exception:
+        # Another job stored the same model first: use the stored one.
+        found = _load(spark, folder)
+        if found is None:
+            raise
+        return found[0], found[1], folder
     return scorer, spark.read.parquet(f"{folder}/metrics"), folder
 
 
