@@ -72,17 +72,17 @@ class ForestScorer:
     def score(self, df: DataFrame, name: str = PROBA, neutralize=()) -> DataFrame:
         """``df``'s scorable rows with the positive-class probability added.
 
-        ``neutralize`` lists categories scored as their baseline level.
+        ``neutralize`` lists categories that the model sees as their baseline
+        level; the output keeps their original values.
         """
         cols = df.columns
-        rows = spread(self.scorable(df))
-        feed = rows
+        feed = spread(self.scorable(df))
         for c in neutralize:
-            feed = feed.withColumn(c, F.lit(self.layout.categorical[c][0]))
+            feed = feed.withColumn(f"_orig_{c}", F.col(c)).withColumn(c, F.lit(self.layout.categorical[c][0]))
         out = self.pipeline.transform(feed)
         proba = vector_to_array(F.col("probability"))[1]
-        return out.select(*[F.col(c) for c in cols], proba.alias(name)) if not neutralize else \
-            out.select(*[F.col(c) for c in cols if c not in neutralize], proba.alias(name))
+        keep = [F.col(f"_orig_{c}").alias(c) if c in neutralize else F.col(c) for c in cols]
+        return out.select(*keep, proba.alias(name))
 
     def score_keep_all(self, df: DataFrame, name: str = PROBA) -> DataFrame:
         """Every row of ``df``; the probability is null where an input is missing.
@@ -135,11 +135,9 @@ def fit_forest(train: DataFrame, layout: FeatureLayout, params: ForestParams,
     prepared = prepared.select(*layout.numeric, *layout.categorical, "label", "weight")
     # Spark ML trains trees level by level with one pass over the data per
     # level; the passes run one task per input partition.  A table stored as
-    # a few large files would train on a few cores, so spread the rows over
-    # the cluster's default parallelism first.
-    parallelism = prepared.sparkSession.sparkContext.defaultParallelism
-    if prepared.rdd.getNumPartitions() < parallelism:
-        prepared = prepared.repartition(parallelism)
+    # a few large row groups would train on a few cores, so spread the rows
+    # over the cluster's default parallelism first.
+    prepared = spread(prepared)
     model = _pipeline(layout, params, scaled).fit(prepared)
     return ForestScorer(model, layout)
 

@@ -20,8 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     so all cores share the work.  Input that is already split (any large
     table) passes through untouched, without a shuffle.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df if current >= n else df.repartition(n)
 
 
 def with_visit_day(df: DataFrame, text: str = "date", name: str = "visit_day") -> DataFrame:

@@ -29,9 +29,14 @@ STORE_FORMAT = "5"
 
 
 def model_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the ``kind`` model of this data folder's visit table is stored."""
-    files = sorted(read_visits(spark, data_dir).inputFiles())
-    return work_path(spark, "models", f"{kind}-{data_key(STORE_FORMAT, *files)}")
+    """Where the ``kind`` model of this data folder's visit table is stored.
+
+    The key names the table's files and row count, so a table rewritten in
+    place gets a new model.
+    """
+    visits = read_visits(spark, data_dir)
+    files = sorted(visits.inputFiles())
+    return work_path(spark, "models", f"{kind}-{data_key(STORE_FORMAT, visits.count(), *files)}")
 
 
 def _load(spark: SparkSession, folder: str) -> tuple[ForestScorer, DataFrame] | None:

@@ -40,10 +40,18 @@ def build_session(app_name: str = "leadlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a model store or a lineage cut on a
-    machine-local folder would not survive the loss of that machine.
+    The configured folder is used as it is, so stored models are found again
+    by later applications; a folder set only at run time (with
+    ``setCheckpointDir``) is used otherwise.  Raises when the session has
+    neither: a model store or a lineage cut on a machine-local folder would
+    not survive the loss of that machine.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -81,3 +81,16 @@ def test_engagement_model_passes_limits(spark, sf001):
     _, metrics = train_engagement_model(read_visits(spark, sf001), ForestParams(num_trees=30, max_depth=10))
     t = metrics.where("split = 'test'").first()
     assert t.accuracy > 0.70 and t.roc_auc > 0.75
+
+
+def test_neutralized_category_keeps_its_values(spark, sf001, lead):
+    scorer, _ = lead
+    visits = read_visits(spark, sf001).limit(200)
+    out = scorer.score(visits, neutralize=["sales_rep"])
+    assert out.columns == visits.columns + ["conversion_proba"]
+    base = scorer.layout.categorical["sales_rep"][0]
+    as_base = scorer.score(visits.where("sales_rep IS NOT NULL").withColumn("sales_rep", F.lit(base)))
+    a = {r.visit_id: r.conversion_proba for r in out.collect()}
+    b = {r.visit_id: r.conversion_proba for r in as_base.collect()}
+    assert a == b
+    assert {r.sales_rep for r in out.collect()} == {r.sales_rep for r in scorer.scorable(visits).collect()}
