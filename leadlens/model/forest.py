@@ -153,6 +153,17 @@ def split_metrics(scored: DataFrame, split: str = "split", label: str = LABEL,
     return acc.join(F.broadcast(auc), split, "left")
 
 
+def _evaluate(scorer: ForestScorer, split: DataFrame, label: str) -> DataFrame:
+    """Per-split metrics, scoring every row once."""
+    scored = scorer.score(split).select("split", label, PROBA).persist()
+    try:
+        metrics = split_metrics(scored, "split", label).cache()
+        metrics.count()
+    finally:
+        scored.unpersist()
+    return metrics
+
+
 def train_lead_model(visits: DataFrame, params: ForestParams = LEAD_PARAMS, parts=LEAD_PARTS,
                      key: str = "visit_id", label: str = LABEL, numeric=None,
                      categorical=None) -> tuple[ForestScorer, DataFrame]:
@@ -173,8 +184,7 @@ def train_lead_model(visits: DataFrame, params: ForestParams = LEAD_PARAMS, part
         train = split.where(F.col("split") == "train")
         layout = fit_layout(split, numeric, categorical, scale=True, scale_rows=train)
         scorer = fit_forest(train, layout, params, label)
-        metrics = split_metrics(scorer.score(split), "split", label).cache()
-        metrics.count()
+        metrics = _evaluate(scorer, split, label)
     finally:
         split.unpersist()
     return scorer, metrics
@@ -190,8 +200,7 @@ def train_engagement_model(visits: DataFrame, params: ForestParams = ENGAGEMENT_
         train = split.where(F.col("split") == "train")
         layout = FeatureLayout(list(ENGAGEMENT_INPUTS), {}, None)
         scorer = fit_forest(train, layout, params, label, scaled=False)
-        metrics = split_metrics(scorer.score(split), "split", label).cache()
-        metrics.count()
+        metrics = _evaluate(scorer, split, label)
     finally:
         split.unpersist()
     return scorer, metrics
