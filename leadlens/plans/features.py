@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from . import duckdb_sql as sql
 from ..functions.nulls import all_present
 from ..model.features import feature_array, fit_layout, one_hot_ones, standardize as scale
