@@ -185,3 +185,24 @@ def test_dimension_values_calendar_order(spark):
     assert got[("month", "January")] == 1 and got[("month", "March")] == 2
     assert got[("country", "X")] == 1 and got[("country", "x")] == 2
     assert got[("year", "2023")] == 1 and ("customer_type", None) not in got
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from leadlens.sources.tables import read_visits
+    visits = read_visits(spark, sf001)
+    shuffled = visits.repartition(7, "client_ip")
+    for op in (sales.monthly_revenue, sales.revenue_by_product, traffic.users_by_country,
+               sales.rep_quarter_scorecard, profile.missing_by_column):
+        assert sorted(map(tuple, op(visits).collect())) == sorted(map(tuple, op(shuffled).collect())), op.__name__
+    a = {r.column: (r.n, r.min, r.p25, r.p50, r.p75, r.max) for r in profile.describe_numeric(visits).collect()}
+    b = {r.column: (r.n, r.min, r.p25, r.p50, r.p75, r.max) for r in profile.describe_numeric(shuffled).collect()}
+    assert a == b
+
+
+def test_histogram_totals_equal_used_rows(spark, sf001):
+    from leadlens.sources.tables import read_visits
+    visits = read_visits(spark, sf001)
+    h = profile.duration_histogram(visits)
+    used = visits.where("session_duration IS NOT NULL AND conversion IS NOT NULL").count()
+    assert h.agg(F.sum("rows")).first()[0] == used
+    assert h.agg(F.min("bin"), F.max("bin")).first() == (1, 30)
