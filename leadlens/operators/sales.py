@@ -245,3 +245,14 @@ def deal_size_mix(df: DataFrame, levels: DataFrame) -> DataFrame:
     return joined.select("deal_size", "position", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                          F.when(F.col("rows") > 0, F.col("deals") * F.lit(100.0) / F.col("rows")).alias("rate"),
                          F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def rep_product_matrix(df: DataFrame) -> DataFrame:
+    """Visits, deals, conversion rate and revenue per (sales rep, product) pair
+    with at least one row, in one pass, for territory planning."""
+    v = df.where(F.col("sales_rep").isNotNull() & F.col("product").isNotNull())
+    agg = v.groupBy("sales_rep", "product").agg(
+        F.count(F.lit(1)).alias("visits"), count_true("conversion").alias("deals"),
+        money_sum("revenue_impact").alias("revenue"))
+    return agg.select("sales_rep", "product", "visits", "deals",
+                      rate_percent(F.col("deals"), F.col("visits")).alias("rate"), "revenue")

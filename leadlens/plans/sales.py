@@ -108,6 +108,11 @@ def deal_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.deal_size_mix(read_visits(spark, data_dir), read_category_levels(spark, data_dir))
 
 
+def rep_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals, rate and revenue per sales rep and product."""
+    return ops.rep_product_matrix(read_visits(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the tables as views) stating what each job returns.
 
 CONVERSION_KPI_SQL = """
@@ -267,3 +272,12 @@ SELECT l.level AS deal_size, CAST(l.position AS INTEGER) AS position, CAST(COALE
 FROM category_levels l LEFT JOIN a ON a.deal_size = l.level
 WHERE l.dimension = 'deal_size'
 """
+
+REP_PRODUCT_MATRIX_SQL = f"""
+SELECT sales_rep, product, CAST(COUNT(*) AS BIGINT) AS visits,
+       CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS deals,
+       COALESCE(COUNT_IF(conversion), 0) * CAST(100 AS DOUBLE) / COUNT(*) AS rate,
+       {sql.money_sum0()} AS revenue
+FROM visits WHERE sales_rep IS NOT NULL AND product IS NOT NULL
+GROUP BY 1, 2
+"""
