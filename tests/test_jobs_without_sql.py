@@ -70,3 +70,28 @@ def test_csv_export_of_the_whole_table_reads_back_by_header(spark, sf001):
     clean = visits.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("float", "double") else F.col(c)
                             for c, t in VISITS_COLUMNS])
     assert typed.exceptAll(clean).count() == 0 and clean.exceptAll(typed).count() == 0
+
+
+def test_score_scenarios_rows_nulls_and_verdicts(spark, odd):
+    from leadlens.plans.models import score_scenarios
+    inputs = {r["scenario_id"]: r for r in pq.read_table(os.path.join(odd, "whatif_inputs.parquet")).to_pylist()}
+    got = {r.scenario_id: r for r in score_scenarios(spark, odd).collect()}
+    assert set(got) == set(inputs)
+    cols = ["session_duration", "pages_per_visit", "ai_success_rate", "bounce_rate", "feedback_rating"]
+    for sid, r in got.items():
+        if any(inputs[sid][c] is None for c in cols):
+            assert r.conversion_proba is None and r.verdict is None
+        else:
+            assert 0.0 <= r.conversion_proba <= 1.0
+            assert r.verdict == ("Will Convert" if r.conversion_proba > 0.5 else "Will Not Convert")
+
+
+def test_feature_importance_names_and_total(spark, sf001):
+    from leadlens.plans.models import feature_importance
+    rows = feature_importance(spark, sf001).orderBy("position").collect()
+    names = [r.feature for r in rows]
+    assert len(names) == len(set(names))
+    assert {"session_duration", "time_to_convert"} <= set(names)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert all(a.importance >= b.importance for a, b in zip(rows, rows[1:]))
