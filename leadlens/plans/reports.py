@@ -1,7 +1,8 @@
 """Report bundles: one slice, many results.
 
 A bundle applies its slice once, keeps the slice's few columns in memory
-while its members run, and returns ``dict[str, DataFrame]``.  The jobs at
+while its members run, and returns a :class:`ReportBundle` (a
+``dict[str, DataFrame]`` whose ``release()`` frees the cached slice).  The jobs at
 the bottom run a bundle for the standard slices and stack its members into
 one table of (section, row as JSON) so a bundle can be stored or shipped as
 a single result.
@@ -21,6 +22,20 @@ from ..sources.tables import read_visits
 from .models import fitted_model
 from .slices import REP_SLICE, SEGMENT
 
+class ReportBundle(dict):
+    """Named result tables of one report; ``release()`` frees the cached slices."""
+
+    def __init__(self, tables: dict[str, DataFrame], cached: list[DataFrame]):
+        super().__init__(tables)
+        self._cached = cached
+
+    def release(self) -> None:
+        """Unpersist the slices this bundle cached; its tables stay usable (recomputed)."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
+
+
 # Columns the executive, traffic and sales bundles read.
 REPORT_COLUMNS = ["visit_id", "date", "client_ip", "country", "country_code", "sales_rep", "product",
                   "industry", "customer_type", "device_type", "lead_source", "funnel_stage", "conversion",
@@ -33,7 +48,7 @@ def executive_report(visits: DataFrame, scorer: ForestScorer, countries=None, cu
     """Conversion and revenue KPIs with health band, rep performance and
     effectiveness by model, revenue forecast and country revenue of a segment."""
     s = filter_segment(visits.select(*REPORT_COLUMNS), countries, customer_types, quarter).persist()
-    return {
+    return ReportBundle({
         "conversion_kpi": sales.conversion_kpi(s),
         "health_band": sales.health(s),
         "revenue_kpi": sales.revenue_kpi(s),
@@ -41,7 +56,7 @@ def executive_report(visits: DataFrame, scorer: ForestScorer, countries=None, cu
         "rep_effectiveness": scoring.rep_effectiveness(scorer.score(s)),
         "revenue_forecast": sales.revenue_forecast(s),
         "revenue_by_country": sales.revenue_by_country(s),
-    }
+    }, [s])
 
 
 def traffic_report(visits: DataFrame, countries=None, customer_types=None,
@@ -54,7 +69,7 @@ def traffic_report(visits: DataFrame, countries=None, customer_types=None,
     """
     seg = filter_segment(visits.select(*REPORT_COLUMNS), countries, customer_types).persist()
     s = filter_segment(seg, quarter=quarter) if quarter else seg
-    return {
+    return ReportBundle({
         "users_by_country": traffic.users_by_country(s),
         "busiest_quarter": traffic.busiest_quarter(seg),
         "weekly_users": traffic.weekly_users(seg, quarter),
@@ -64,7 +79,7 @@ def traffic_report(visits: DataFrame, countries=None, customer_types=None,
         "device_share": traffic.device_share(s),
         "lead_source_share": traffic.lead_source_share(s),
         "bounce_by_device": traffic.bounce_by_device(s),
-    }
+    }, [seg])
 
 
 def sales_report(visits: DataFrame, scorer: ForestScorer, rep: str, grain: str, value) -> dict[str, DataFrame]:
@@ -72,7 +87,7 @@ def sales_report(visits: DataFrame, scorer: ForestScorer, rep: str, grain: str,
     and conversion KPI of one rep and period, scored once."""
     s = filter_rep(visits.select(*REPORT_COLUMNS), rep, grain, value).persist()
     scored = scorer.score(s).persist()
-    return {
+    return ReportBundle({
         "product_forecast": scoring.product_forecast(scored),
         "revenue_by_product": sales.revenue_by_product(s),
         "top_segments": scoring.top_segments(scored),
@@ -80,7 +95,7 @@ def sales_report(visits: DataFrame, scorer: ForestScorer, rep: str, grain: str,
         "deals_closed": sales.deals_closed(s),
         "avg_deal_revenue": sales.avg_deal_revenue(s),
         "conversion_kpi": sales.conversion_kpi(s),
-    }
+    }, [scored, s])
 
 
 def statistical_report(visits: DataFrame, engagement: ForestScorer) -> dict[str, DataFrame]:
@@ -89,7 +104,7 @@ def statistical_report(visits: DataFrame, engagement: ForestScorer) -> dict[str,
     rows = labelled_rows(visits, ENGAGEMENT_INPUTS).select("visit_id", "conversion", *ENGAGEMENT_INPUTS)
     test = assign_split(rows, ENGAGEMENT_PARTS, "train").where(F.col("split") == "test")
     held_out = engagement.score(test).persist()
-    return {
+    return ReportBundle({
         "dataset_overview": profile.dataset_overview(visits),
         "duplicate_rows": profile.duplicate_rows(visits),
         "missing_by_column": profile.missing_by_column(visits),
@@ -101,7 +116,7 @@ def statistical_report(visits: DataFrame, engagement: ForestScorer) -> dict[str,
         "model_acceptance": scoring.model_acceptance(held_out),
         "prediction_curve": scoring.prediction_curve(held_out),
         "probability_histogram": profile.equal_width_histogram(held_out, scoring.PROBA, 30),
-    }
+    }, [held_out])
 
 
 def as_table(bundle: dict[str, DataFrame]) -> DataFrame:

@@ -37,3 +37,11 @@ def test_sales_bundle_scores_once_and_matches_members(spark, sf001):
     assert _rows(bundle["conversion_kpi"]) == _rows(sales.conversion_kpi(s))
     # Means of scores may differ in the last bit with the summation order.
     assert _rows(bundle["product_forecast"]) == _approx_rows(scoring.product_forecast(scorer.score(s)))
+
+
+def test_bundle_release_keeps_tables_usable(spark, sf001):
+    visits = read_visits(spark, sf001)
+    bundle = reports.traffic_report(visits, ["Germany"], ["New"])
+    before = _rows(bundle["device_share"])
+    bundle.release()
+    assert _rows(bundle["device_share"]) == before
