@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, secret_scan,
-                          sentencepiece_codec, warc)
+                          sentencepiece_codec, simhash, warc)
 from leadlens.session import table_path, work_path
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -81,3 +81,10 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archive(spark, path, with_data=False).where("last").select(
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near copies it belongs to."""
+    grouped = simhash.group_near_duplicates(_table(spark, data_dir, "documents"))
+    return grouped.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                          F.col("component").alias("component_id"))
