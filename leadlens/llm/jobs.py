@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, secret_scan,
-                          sentencepiece_codec, simhash, warc)
+                          sentencepiece_codec, simhash, substring_dedup, warc)
 from leadlens.session import table_path, work_path
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -88,3 +88,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = simhash.group_near_duplicates(_table(spark, data_dir, "documents"))
     return grouped.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                           F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document after long passages that occur more than once are removed, as a digest."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
