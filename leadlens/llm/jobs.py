@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, secret_scan,
+from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, ngram_model, secret_scan,
                           sentencepiece_codec, simhash, substring_dedup, warc)
 from leadlens.session import table_path, work_path
 
@@ -94,3 +94,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document after long passages that occur more than once are removed, as a digest."""
     kept = substring_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scored = ngram_model.score_texts(docs, fold(F.col("doc_id"), 5) != 1)
+    return scored.select(F.col("id").alias("doc_id"), (fold(F.col("id"), 5) == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
