@@ -54,11 +54,14 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
                         secret_scan.span_text(F.col("spans")).alias("spans"))
 
 
+def piece_model(spark: SparkSession, path: str | None = None) -> bytes:
+    """The SentencePiece model at ``path``, by default that in the folder TOKENIZER_DIR names."""
+    return sentencepiece_codec.read_model(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """SentencePiece ids of each document, and whether they decode to its text."""
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    encoded = sentencepiece_codec.encode_texts(_table(spark, data_dir, "documents"),
-                                               sentencepiece_codec.read_model(spark, path), check=True)
+    encoded = sentencepiece_codec.encode_texts(_table(spark, data_dir, "documents"), piece_model(spark, model_path), check=True)
     return encoded.select(F.col("id").alias("doc_id"), F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
                           F.col("same").alias("decodes_to_text"), "ids")
 
