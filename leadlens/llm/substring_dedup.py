@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from leadlens.llm.batches import by_text_size
 from leadlens.llm.word_windows import TOP, WordWindows, local_minima
 
-BATCH_BYTES = 2 << 20
-STARTS = "row long, starts array<int>"
+BATCH_BYTES = 1 << 20
 
 
 def _listed(batch: pa.RecordBatch, words: WordWindows) -> np.ndarray:
@@ -84,7 +83,7 @@ def _repeated_windows(texts: DataFrame, length: int, shorter: int, window: int)
                 "starts": pa.array([*(asked[p].tobytes() for p in parts), starts[settled].tobytes()], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        """The starts whose hash came from several batches, and the settled ones."""
+        """The starts whose hash came from several batches, and the settled ones, bundled by row."""
         parts = {True: ([], [], []), False: ([], [], [])}
         for hashes, rows, starts in zip(*(table.column(c).to_pylist() for c in ("hashes", "rows", "starts"))):
             own = parts[hashes is None]
@@ -98,15 +97,26 @@ def _repeated_windows(texts: DataFrame, length: int, shorter: int, window: int)
         again = again[starts[again] >= 0]
         rows = np.concatenate((rows[again], *parts[True][1])).astype(np.int64)
         starts = np.concatenate((starts[again], *parts[True][2])).astype(np.int32)
+        bundle = (rows % n_shards).astype(np.int32)
+        order = np.argsort(bundle, kind="stable")
+        cuts = np.flatnonzero(np.diff(bundle[order], prepend=-1))
+        parts = np.split(order, cuts[1:]) if len(order) else []
+        return pa.table({"bundle": pa.array(bundle[order][cuts], pa.int32()),
+                         "rows": pa.array([rows[p].tobytes() for p in parts], pa.binary()),
+                         "starts": pa.array([starts[p].tobytes() for p in parts], pa.binary())})
+
+    def unbundle(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.int64)
+        starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), np.int32)
         order = np.argsort(rows, kind="stable")
         rows, starts = rows[order], starts[order]
-        cuts = np.flatnonzero(np.append(True, np.diff(rows) != 0)) if len(rows) else np.empty(0, np.int64)
+        cuts = np.flatnonzero(np.append(True, np.diff(rows) != 0))
         lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(rows)), pa.int32()), pa.array(starts))
         return pa.table({"row": rows[cuts], "starts": lists})
 
     asked = texts.mapInArrow(ask, "shard int, hashes binary, rows binary, starts binary")
-    return (asked.groupBy("shard").applyInArrow(answer, STARTS)
-            .groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    return (asked.groupBy("shard").applyInArrow(answer, "bundle int, rows binary, starts binary")
+            .groupBy("bundle").applyInArrow(unbundle, "row long, starts array<int>"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
