@@ -13,7 +13,9 @@ No task and no machine ever holds the whole model.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,18 @@ from leadlens.llm.store import stored
 
 END, START = b" ", b"  "  # not words: those hold no blank
 FOLLOWER_BITS = 40  # tell apart the words that follow one context
-CODE_STEPS = 4096  # codes of probabilities per power of ten
-BATCH_BYTES = 8 << 20
+CODE_STEPS = 256  # codes of probabilities per power of ten
+BATCH_BYTES = 6 << 20
+
+
+def squeeze(values: np.ndarray | bytes) -> bytes:
+    """Compressed bytes, with their length in front."""
+    data = values if isinstance(values, bytes) else values.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), kind)
 
 
 def encode(chances: np.ndarray) -> np.ndarray:
@@ -77,13 +89,10 @@ class TokenBatch:
     """The words of a batch of texts, numbered, each text closed by an end token."""
 
     def __init__(self, texts: list[bytes], learn: list[bool], n_shards: int):
-        numbers = {END: 0, START: 1}
-        parts = []
-        for text in texts:
-            parts.append([numbers.setdefault(word, len(numbers)) for word in text.lower().split()])  # ASCII only
-            parts[-1].append(0)
+        numbers = defaultdict(count(2).__next__, {END: 0, START: 1})
+        parts = [self._numbered(text.lower().split(), numbers) for text in texts]  # on bytes, both know ASCII only
         sizes = np.array([len(p) for p in parts])
-        self.tokens = np.fromiter((n for part in parts for n in part), np.int64, sizes.sum())
+        self.tokens = np.concatenate(parts)
         self.before = np.append(1, self.tokens[:-1])
         self.before[np.cumsum(sizes) - sizes] = 1
         self.text = np.repeat(np.arange(len(texts)), sizes)
@@ -92,6 +101,11 @@ class TokenBatch:
         self.shards = (self.hashes % np.uint64(n_shards)).astype(np.int64)
         self.order = np.lexsort((self.hashes, self.shards))
 
+    @staticmethod
+    def _numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+        words.append(END)
+        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all distinct tokens by shard, and how often each occurs in training texts."""
         counts = np.bincount(self.tokens[self.learned], minlength=len(self.hashes))
@@ -119,13 +133,16 @@ def _by_shard(shards: np.ndarray) -> list[tuple[int, slice]]:
 def _pack(rows: DataFrame) -> DataFrame:
     """Rows of several texts each, so that a batch can be answered as one."""
     schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)),
-                           T.StructField("texts", T.ArrayType(T.BinaryType())), T.StructField("learn", T.ArrayType(T.BooleanType()))])
+                           T.StructField("sizes", T.BinaryType()), T.StructField("texts", T.BinaryType()), T.StructField("learn", T.ArrayType(T.BooleanType()))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(by_text_size(batches, max_bytes=BATCH_BYTES)):
             one = lambda name: pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), pa.concat_arrays([batch.column(name)]))
-            yield pa.RecordBatch.from_pydict({"batch": pa.array([first + k]), "ids": one("id"), "texts": one("text"), "learn": one("learn")})
+            texts = batch.column("text").to_pylist()
+            yield pa.RecordBatch.from_pydict({
+                "batch": pa.array([first + k]), "ids": one("id"), "sizes": pa.array([squeeze(np.array([len(t) for t in texts]))]),
+                "texts": pa.array([squeeze(b"".join(texts))]), "learn": one("learn")})
 
     return rows.mapInArrow(pack, schema)
 
@@ -134,7 +151,9 @@ def _opened(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[tuple[
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k] for name in batch.schema.names}
-            yield row, TokenBatch(row["texts"].as_py(), row["learn"].as_py(), n_shards)
+            joined, ends = unsqueeze(row["texts"].as_py()).tobytes(), np.cumsum(unsqueeze(row["sizes"].as_py(), np.int64)).tolist()
+            texts = [joined[a:b] for a, b in zip([0, *ends], ends)]
+            yield row, TokenBatch(texts, row["learn"].as_py(), n_shards)
 
 
 def _word_totals(packed: DataFrame, n_shards: int) -> DataFrame:
@@ -149,17 +168,17 @@ def _word_totals(packed: DataFrame, n_shards: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([row["batch"].as_py()] * len(parts)), "shard": pa.array([s for s, _ in parts], pa.int32()),
                 "hashes": pa.array([hashes[p].tobytes() for _, p in parts]),
-                "counts": pa.array([counts[p].astype(np.uint32).tobytes() for _, p in parts])})
+                "counts": pa.array([squeeze(counts[p].astype(np.uint32)) for _, p in parts])})
 
     def answer(table: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        counts = np.concatenate([unsqueeze(x, np.uint32) for x in table.column("counts").to_pylist()])
         _, place = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(place, weights=counts).astype(np.int64)
         replies = np.split(totals[place], np.cumsum([len(h) for h in hashes])[:-1])
         once = lambda n: pa.array([int(n)] + [0] * (table.num_rows - 1), pa.int64())
         return pa.table({"batch": table.column("batch"), "shard": table.column("shard"),
-                         "totals": pa.array([r.tobytes() for r in replies]), "tokens": once(totals.sum()), "distinct": once((totals > 0).sum())})
+                         "totals": pa.array([squeeze(r) for r in replies]), "tokens": once(totals.sum()), "distinct": once((totals > 0).sum())})
 
     return (packed.mapInArrow(ask, "batch long, shard int, hashes binary, counts binary")
             .groupBy("shard").applyInArrow(answer, "batch long, shard int, totals binary, tokens long, distinct long"))
@@ -176,14 +195,15 @@ def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFram
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([row["batch"].as_py()] * len(parts)), "shard": pa.array([s for s, _ in parts], pa.int32()),
                 "contexts": pa.array([tokens.hashes[contexts[p]].tobytes() for _, p in parts]),
-                "sizes": pa.array([sizes[p].astype(np.uint32).tobytes() for _, p in parts]),
+                "sizes": pa.array([squeeze(sizes[p].astype(np.uint32)) for _, p in parts]),
                 "low": pa.array([followers[p].astype(np.uint32).tobytes() for p in inner]),
                 "high": pa.array([(followers[p] >> np.uint64(32)).astype(np.uint8).tobytes() for p in inner]),
-                "counts": pa.array([counts[p].astype(np.uint32).tobytes() for p in inner])})
+                "counts": pa.array([squeeze(counts[p].astype(np.uint32)) for p in inner])})
 
     def answer(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        contexts, sizes, counts = read("contexts", np.uint64), read("sizes", np.uint32), np.concatenate(read("counts", np.uint32))
+        small = lambda name: [unsqueeze(x, np.uint32) for x in table.column(name).to_pylist()]
+        contexts, sizes, counts = read("contexts", np.uint64), small("sizes"), np.concatenate(small("counts"))
         followers = [low | high.astype(np.uint64) << np.uint64(32) for low, high in zip(read("low", np.uint32), read("high", np.uint8))]
         seen = np.flatnonzero(counts)
         left = np.concatenate([np.repeat(c, n) for c, n in zip(contexts, sizes)])[seen]
@@ -194,7 +214,7 @@ def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFram
         trie = Trie(left[first], right[first], np.add.reduceat(counts, first) if len(first) else counts, discount)
         replies = [trie.lookup(*asked) for asked in zip(contexts, sizes, followers)]
         return pa.table({"batch": table.column("batch"), "shard": table.column("shard"),
-                         "own": pa.array([own.tobytes() for own, _ in replies]), "rest": pa.array([rest.tobytes() for _, rest in replies])})
+                         "own": pa.array([squeeze(own) for own, _ in replies]), "rest": pa.array([squeeze(rest) for _, rest in replies])})
 
     return (packed.mapInArrow(ask, "batch long, shard int, contexts binary, sizes binary, low binary, high binary, counts binary")
             .groupBy("shard").applyInArrow(answer, "batch long, shard int, own binary, rest binary"))
@@ -211,7 +231,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     distinct token and to an unknown one.  ``score`` is that of the bigram
     model: counts less ``discount``, what this frees given to all words as the
     base has them, and the base itself mixed in with ``word_weight``.
-    Probabilities of pairs are rounded to steps of 1/4096 of a power of ten.
+    Probabilities of pairs are rounded to steps of 1/256 of a power of ten.
 
     Null and empty texts are an end alone.  Without training texts both scores
     rest on the base.  A null ``learn`` counts as false, and rows may repeat.
@@ -234,7 +254,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, tokens in _opened(batches, n_shards):
-            joined = lambda column, name, kind: np.frombuffer(b"".join(part[name] for part in row[column].as_py()), kind)
+            joined = lambda column, name, kind: np.concatenate([unsqueeze(part[name], kind) for part in row[column].as_py()])
             counts = np.empty(len(tokens.hashes), np.int64)
             counts[tokens.order] = joined("totals", "totals", np.int64)
             alone = (counts + 0.5) / (n_learned + 0.5 * (n_distinct + 1))

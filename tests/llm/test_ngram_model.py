@@ -63,7 +63,7 @@ def test_scores_match_plain_python(spark, learned):
         row = got[i]
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == want[:3]
         assert row["base_score"] == pytest.approx(want[3], rel=1e-9)
-        assert row["score"] == pytest.approx(want[4], rel=1e-3, abs=1e-3)
+        assert row["score"] == pytest.approx(want[4], abs=want[0] / 512)  # half a step of a pair's code per token
 
 
 def test_empty_table(spark):
