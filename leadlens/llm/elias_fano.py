@@ -73,25 +73,27 @@ class EliasFano:
 
     def successor(self, keys: np.ndarray) -> np.ndarray:
         """The position of the first number that is at least each key."""
-        keys = keys.astype(np.uint64)
+        return self._search(keys.astype(np.uint64))[0]
+
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Successors, and where the numbers with the same high bits as each key end."""
         high, low = (keys >> self.shift).astype(np.int64), keys & ((ONE << self.shift) - ONE)
-        start, end = self._upto(high - 1), self._upto(high)
-        while len(open_ := np.flatnonzero(start < end)):
-            middle = (start[open_] + end[open_]) // 2
-            below = self._low(middle) < low[open_]
-            start[open_] = np.where(below, middle + 1, start[open_])
-            end[open_] = np.where(below, end[open_], middle)
-        return start
+        start, limit = self._upto(high - 1), self._upto(high)
+        end, left = limit.copy(), np.flatnonzero(start < limit)
+        while len(left):
+            middle = (start[left] + end[left]) // 2
+            below = self._low(middle) < low[left]
+            start[left] = np.where(below, middle + 1, start[left])
+            end[left] = np.where(below, end[left], middle)
+            left = left[start[left] < end[left]]
+        return start, limit
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each key, or -1."""
         keys = keys.astype(np.uint64)
-        at = self.successor(keys)
-        inside = np.flatnonzero(at < self.size)
+        at, limit = self._search(keys)
         found = np.full(len(keys), -1, np.int64)
-        # A successor in another bucket has other high bits, so the next bucket's start tells them apart.
-        same = at[inside] < self._upto((keys[inside] >> self.shift).astype(np.int64))
-        inside = inside[same]
+        inside = np.flatnonzero(at < limit)  # else the successor has other high bits
         equal = self._low(at[inside]) == (keys[inside] & ((ONE << self.shift) - ONE))
         found[inside[equal]] = at[inside[equal]]
         return found

@@ -206,12 +206,14 @@ def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFram
         contexts, sizes, counts = read("contexts", np.uint64), small("sizes"), np.concatenate(small("counts"))
         followers = [low | high.astype(np.uint64) << np.uint64(32) for low, high in zip(read("low", np.uint32), read("high", np.uint8))]
         seen = np.flatnonzero(counts)
-        left = np.concatenate([np.repeat(c, n) for c, n in zip(contexts, sizes)])[seen]
-        right, counts = np.concatenate(followers)[seen], counts[seen].astype(np.int64)
-        order = np.lexsort((right, left))
-        left, right, counts = left[order], right[order], counts[order]
-        first = np.flatnonzero(np.append(True, (np.diff(left) != 0) | (np.diff(right) != 0))) if len(left) else order
-        trie = Trie(left[first], right[first], np.add.reduceat(counts, first) if len(first) else counts, discount)
+        distinct, rank = np.unique(np.concatenate(contexts), return_inverse=True)
+        pairs = np.repeat(rank.astype(np.uint64) << np.uint64(FOLLOWER_BITS), np.concatenate(sizes)) | np.concatenate(followers)
+        pairs, counts = pairs[seen], counts[seen].astype(np.int64)
+        order = np.argsort(pairs)
+        pairs, counts = pairs[order], counts[order]
+        first = np.flatnonzero(np.append(True, np.diff(pairs) != 0)) if len(pairs) else order
+        pairs, counts = pairs[first], np.add.reduceat(counts, first) if len(first) else counts
+        trie = Trie(distinct[pairs >> np.uint64(FOLLOWER_BITS)], pairs & np.uint64((1 << FOLLOWER_BITS) - 1), counts, discount)
         replies = [trie.lookup(*asked) for asked in zip(contexts, sizes, followers)]
         return pa.table({"batch": table.column("batch"), "shard": table.column("shard"),
                          "own": pa.array([squeeze(own) for own, _ in replies]), "rest": pa.array([squeeze(rest) for _, rest in replies])})
