@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes: day-first or ISO date, optionally a space and a time of day.
-DATE_SHAPE = r"^(\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
+DATE_SHAPE = r"^(\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{2}-\d{2})(?: ([01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?\z"
 
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
                "September", "October", "November", "December"]
@@ -34,14 +34,6 @@ def parse_day(text="date") -> Column:
              .when(head != "", F.try_to_date(head, "yyyy-MM-dd")))
 
 
-def strict_day(text="date") -> Column:
-    """As :func:`parse_day`, but a non-null text that does not parse fails the job."""
-    raw = _col(text)
-    day = parse_day(raw)
-    return F.when(raw.isNotNull() & day.isNull(),
-                  F.raise_error(F.concat(F.lit("unparseable date text: "), raw))).otherwise(day)
-
-
 def week_ending(day="visit_day") -> Column:
     """The Sunday on or after the day (a Sunday is its own week end)."""
     d = _col(day)

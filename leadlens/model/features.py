@@ -8,9 +8,7 @@ deviation replaced by 1).  It renders as one SQL projection that a
 applies exactly the same levels and constants: an unseen or null level sets
 no indicator, and scores do not depend on the other rows in a batch.
 
-Only the levels and six pairs of statistics reach the Spark driver; the
-number of levels per category is capped so a free-text column cannot be
-one-hot encoded by mistake.
+Only the levels and six pairs of statistics reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Refuse to one-hot encode a column with more distinct values than this.
-MAX_LEVELS = 1000
-
 
 def _quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -89,22 +84,15 @@ class FeatureLayout:
         return FeatureLayout(d["numeric"], d.get("categorical") or {}, stats)
 
 
-def category_levels(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null levels of each column in ascending binary text order.
-
-    One aggregate with a bounded set per column; raises if a column has more
-    than ``max_levels`` levels.
-    """
+def category_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Distinct non-null levels of each column in ascending binary text order."""
     if not columns:
         return {}
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        levels = list(row[c] or [])
-        if len(levels) > max_levels:
-            raise ValueError(f"{c} has {len(levels)} levels, more than {max_levels}")
-        out[c] = sorted(levels, key=lambda s: s.encode("utf-8"))
-    return out
+    stacked = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("level")) for c in columns))))
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for name, level in stacked.where(F.col("level").isNotNull()).distinct().collect():
+        out[name].append(level)
+    return {c: sorted(levels, key=lambda s: s.encode("utf-8")) for c, levels in out.items()}
 
 
 def scaling_stats(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
@@ -117,7 +105,7 @@ def scaling_stats(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, f
     out = {}
     for c in columns:
         std = row[f"s_{c}"]
-        out[c] = (float(row[f"m_{c}"]), float(std) if std else 1.0)
+        out[c] = (float(row[f"m_{c}"] or 0.0), float(std) if std else 1.0)
     return out
 
 
@@ -129,6 +117,16 @@ def fit_layout(df: DataFrame, numeric: list[str], categorical: list[str], scale:
     return FeatureLayout(list(numeric), levels, stats)
 
 
+def set_indicators(df: DataFrame, columns: list[str], name: str = "ones") -> DataFrame:
+    """Add the names of the indicators that the rows of ``df`` set, whatever the number of levels.
+
+    Only the smallest level of each column, its baseline, has to be known.
+    """
+    baseline = df.agg(*(F.min(c).alias(c) for c in columns)).first()
+    flags = [F.when(F.col(c) != F.lit(baseline[c]), F.concat(F.lit(f"{c}_"), F.col(c))) for c in columns]
+    return df.withColumn(name, F.array_compact(F.array(*flags)))
+
+
 def one_hot_ones(df: DataFrame, layout: FeatureLayout, name: str = "ones") -> DataFrame:
     """Add an array with the names of the indicators equal to 1, in layout order."""
     flags = [F.when(F.col(c).eqNullSafe(F.lit(lvl)), F.lit(f"{c}_{lvl}"))
@@ -147,5 +145,10 @@ def standardize(df: DataFrame, layout: FeatureLayout, prefix: str = "z_") -> Dat
 def feature_array(df: DataFrame, layout: FeatureLayout, scaled: bool = False,
                   name: str = "features") -> DataFrame:
     """Add the feature vector as ``array<double>`` in layout order (raw numerics by default)."""
-    exprs = [layout.numeric_sql(n, scaled) for n in layout.numeric] + layout.indicator_sql()
-    return df.withColumn(name, F.array(*[F.expr(e) for e in exprs]))
+    numbers = F.array(*[F.expr(layout.numeric_sql(n, scaled)) for n in layout.numeric]).cast("array<double>")
+
+    def indicators(c: str, levels: list[str]):
+        return F.transform(F.lit(levels), lambda level: F.col(c).eqNullSafe(level).cast("double"))
+
+    flags = [indicators(c, levels[1:]) for c, levels in layout.categorical.items() if len(levels) > 1]
+    return df.withColumn(name, F.concat(numbers, *flags))

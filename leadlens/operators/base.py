@@ -12,21 +12,14 @@ from ..functions.dates import parse_day
 MONEY_DECIMAL = "decimal(28,6)"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rows spread over at least the cluster's default parallelism.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows dealt out over ``partitions``, by default ``spark.sql.shuffle.partitions``.
 
-    A table stored as one large row group is read by one task; before an
-    operator that expands every row many times, such input is repartitioned
-    so all cores share the work.  Input that is already split (any large
-    table) passes through untouched, without a shuffle.
+    A table stored as one large row group is read by one task; an operator
+    that expands every row many times deals its input out first.  The number
+    does not depend on the cluster's cores, and neither does what is computed.
     """
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df if current >= n else df.repartition(n)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_visit_day(df: DataFrame, text: str = "date", name: str = "visit_day") -> DataFrame:
@@ -46,14 +39,26 @@ def money_sum(col: str) -> Column:
     return F.coalesce(money_sum_or_null(col), F.lit(0.0))
 
 
+def money_value(col: str) -> Column:
+    """The column as a double, null where it is NaN."""
+    value = F.col(col).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def money_sum_or_null(col: str) -> Column:
-    """Exact sum of a money column, null when nothing is summed."""
-    return decimal_to_double(F.sum(F.col(col).try_cast(MONEY_DECIMAL)))
+    """Sum of a money column, null when nothing is summed.
+
+    Exact for whatever fits the decimal; what it can't hold, very large values
+    and digits past the sixth decimal, is summed as doubles beside it.
+    """
+    exact = F.col(col).try_cast(MONEY_DECIMAL)
+    left_over = F.sum(money_value(col) - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.coalesce(decimal_to_double(F.sum(exact)), F.lit(0.0)) + left_over
 
 
 def money_mean(col: str) -> Column:
     """Mean of a money column from its exact sum; null when no value."""
-    return F.try_divide(money_sum_or_null(col), F.count(F.col(col).try_cast(MONEY_DECIMAL)))
+    return F.try_divide(money_sum_or_null(col), F.count(money_value(col)))
 
 
 def count_true(col: str) -> Column:

@@ -110,6 +110,41 @@ def top_leads(scored: DataFrame, threshold: float = 0.6, k: int = 20, score: str
     return ranked.select(F.col("position").cast("int"), *cols)
 
 
+def best_new_leads(scored: DataFrame, threshold: float = 0.6, k: int = 20, score: str = PROBA,
+                   key: str = "visit_id") -> DataFrame:
+    """The ``k`` best-scoring new leads at or above ``threshold``, repeated deliveries counted once."""
+    cols = [key, "sales_rep", "product", "industry", "session_duration", score]
+    rows = filter_by_score(scored, threshold, score).select(*cols).dropDuplicates([key])
+    order = [F.desc(score), F.asc(key)]
+    return rank_rows(rows.orderBy(*order).limit(k), order).select(F.col("position").cast("int"), *cols)
+
+
+def score_calibration(scored: DataFrame, score: str = PROBA, label: str = "conversion") -> DataFrame:
+    """Mean prediction against the observed rate per decile of the score; equal scores share a decile."""
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    per_score = rows.groupBy(score).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label)).alias("hits"))
+    placed = running_totals(per_score, [F.col(score)], {"below": F.col("n")})
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    decile = (F.floor(F.col("below") * 10 / total) + 1).cast("int")
+    return (placed.groupBy(decile.alias("decile"))
+            .agg(F.sum("n").cast("long").alias("rows"), F.sum("hits").cast("long").alias("conversions"),
+                 (F.sum(F.col(score) * F.col("n")) / F.sum("n")).alias("mean_proba"))
+            .withColumn("observed_rate", F.col("conversions") / F.col("rows")))
+
+
+def threshold_sensitivity(scored: DataFrame, score: str = PROBA, label: str = "conversion", step: int = 5) -> DataFrame:
+    """Leads kept, conversions among them and conversions missed at each threshold in percent, from one pass."""
+    rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    percents = range(0, 101, step)
+    kept = {p: F.col(score) >= F.lit(p / 100.0) for p in percents}
+    counts = rows.agg(F.count_if(F.col(label)).alias("all"), F.array(*(
+        F.struct(F.lit(p).alias("threshold_pct"), F.count_if(kept[p]).alias("leads"),
+                 F.count_if(kept[p] & F.col(label)).alias("conversions")) for p in percents)).alias("at"))
+    return counts.select("all", F.inline("at")).select(
+        "threshold_pct", "leads", "conversions", (F.col("all") - F.col("conversions")).alias("missed"),
+        F.try_divide("conversions", "leads").alias("precision"), F.try_divide("conversions", "all").alias("recall"))
+
+
 def accuracy(scored: DataFrame, score: str = PROBA, label: str = "conversion") -> DataFrame:
     """rows, correct and accuracy (null when no rows) of the hard label against the outcome."""
     rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -138,7 +173,8 @@ def roc_auc(scored: DataFrame, score: str = PROBA, label: str = "conversion",
                               F.sum(credit).alias("_credit"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_credit") / (F.col("positives").cast("double") * F.col("negatives")))
-    return out.select(*g, F.col("positives").cast("long"), F.col("negatives").cast("long"),
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return out.select(*g, count("positives"), count("negatives"),
                       auc.alias("roc_auc"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import duckdb_sql as sql
 from ..functions.nulls import all_present
-from ..model.features import feature_array, fit_layout, one_hot_ones, standardize as scale
+from ..model.features import feature_array, fit_layout, set_indicators, standardize as scale
 from ..model.forest import labelled_rows
 from ..model.split import assign_split, class_weights as weights
 from ..schema import LABEL, LEAD_CATEGORICAL, LEAD_INPUTS, LEAD_NUMERIC
@@ -15,9 +15,7 @@ from ..sources.tables import read_lead_batch, read_visits
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the category indicators set for each visit (levels from all visits)."""
-    v = read_visits(spark, data_dir)
-    layout = fit_layout(v, [], LEAD_CATEGORICAL, scale=False)
-    return one_hot_ones(v, layout).select("visit_id", "ones")
+    return set_indicators(read_visits(spark, data_dir), LEAD_CATEGORICAL).select("visit_id", "ones")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,33 +18,37 @@ from ..functions.labels import score_band, score_tier
 from ..model.forest import (ForestScorer, load_scorer, save_scorer, train_engagement_model,
                             train_lead_model as fit_lead)
 from ..operators.base import rank_rows
-from ..operators.scoring import PROBA, acceptance
+from ..operators.scoring import PROBA, acceptance, best_new_leads as best_leads
 from ..session import data_key, work_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_lead_batch, read_visits, read_whatif
 
 _TRAINERS = {"lead": fit_lead, "engagement": train_engagement_model}
 # Bumped whenever training or the stored layout changes, so older stores are not reused.
-STORE_FORMAT = "5"
+STORE_FORMAT = "6"
 
 
 def model_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where the ``kind`` model of this data folder's visit table is stored.
+    """Where the ``kind`` models of this data folder's visit table are stored.
 
-    The key names the table's files and row count, so a table rewritten in
-    place gets a new model.
+    The key sums up the names, sizes and times of the table's files, so a
+    table rewritten in place gets a new model.
     """
-    visits = read_visits(spark, data_dir)
-    files = sorted(visits.inputFiles())
-    return work_path(spark, "models", f"{kind}-{data_key(STORE_FORMAT, visits.count(), *files)}")
+    files = read_visits(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return work_path(spark, "models", f"{kind}-{data_key(STORE_FORMAT, data_dir, *state)}")
 
 
 def _load(spark: SparkSession, folder: str) -> tuple[ForestScorer, DataFrame] | None:
     try:
-        metrics = spark.read.parquet(f"{folder}/metrics")
-        return load_scorer(spark, folder), metrics
+        published = spark.read.parquet(f"{folder}/metrics")
     except AnalysisException:
         return None
+    fit = published.agg(F.min("fit")).first()[0]
+    if fit is None:
+        return None
+    return load_scorer(spark, f"{folder}/{fit}"), published.where(F.col("fit") == fit).drop("fit")
 
 
 def is_stored(spark: SparkSession, data_dir: str, kind: str = "lead") -> bool:
@@ -55,23 +59,18 @@ def is_stored(spark: SparkSession, data_dir: str, kind: str = "lead") -> bool:
 def fitted_model(spark: SparkSession, data_dir: str, kind: str = "lead") -> tuple[ForestScorer, DataFrame, str]:
     """(scorer, per-split metrics, folder): loaded when stored, else fitted and stored.
 
-    The metrics table is written last and marks a complete store.
+    Every fit is saved in a folder of its own and counts once its metrics are
+    written, so a job that dies half-way leaves nothing that later ones trip over.
     """
     folder = model_folder(spark, data_dir, kind)
     found = _load(spark, folder)
-    if found is not None:
-        return found[0], found[1], folder
-    scorer, metrics = _TRAINERS[kind](read_visits(spark, data_dir))
-    try:
-        save_scorer(scorer, folder)
-        write_table(metrics, f"{folder}/metrics")
-    except Exception:
-        # Another job stored the same model first: use the stored one.
+    if found is None:
+        scorer, metrics = _TRAINERS[kind](read_visits(spark, data_dir))
+        fit = uuid.uuid4().hex
+        save_scorer(scorer, f"{folder}/{fit}")
+        metrics.withColumn("fit", F.lit(fit)).write.mode("append").parquet(f"{folder}/metrics")
         found = _load(spark, folder)
-        if found is None:
-            raise
-        return found[0], found[1], folder
-    return scorer, spark.read.parquet(f"{folder}/metrics"), folder
+    return found[0], found[1], folder
 
 
 def train_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +98,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_lead_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new-lead batch with the stored lead model (loaded, not refitted)
     and write it with bands and tiers."""
-    _, _, folder = fitted_model(spark, data_dir, "lead")
-    scorer = load_scorer(spark, folder)
+    scorer, _, folder = fitted_model(spark, data_dir, "lead")
     scored = scorer.score(read_lead_batch(spark, data_dir)) \
         .withColumn("score_band", score_band(PROBA)).withColumn("score_tier", score_tier(PROBA))
     path = f"{folder}/batches/{uuid.uuid4().hex}"
@@ -108,12 +106,18 @@ def score_lead_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def best_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new leads most likely to convert by the stored lead model, for follow-up."""
+    scorer, _, _ = fitted_model(spark, data_dir, "lead")
+    return best_leads(scorer.score(read_lead_batch(spark, data_dir)))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the lead model to a new folder, load it, and compare both models'
-    scores on every complete visit in one pass (no join)."""
-    scorer, _, folder = fitted_model(spark, data_dir, "lead")
-    copy = load_scorer(spark, save_scorer(scorer, f"{folder}/copies/{uuid.uuid4().hex}"))
+    """Fit the lead model, save and load it, and compare both models' scores
+    on every complete visit in one pass (no join)."""
     visits = read_visits(spark, data_dir)
+    scorer, _ = fit_lead(visits)
+    copy = load_scorer(spark, save_scorer(scorer, work_path(spark, "models", "copies", uuid.uuid4().hex)))
     before = scorer.score(visits, "proba_before")
     both = copy.score(before, "proba_after")
     return both.select("visit_id", "proba_before", "proba_after",

@@ -17,11 +17,13 @@ from ..session import work_path
 from ..sources.tables import read_visits
 from ..streaming import kpis
 
-VISITS_FILES = "visits.parquet"
+# A pattern that only the visit table matches.  The file source accepts a
+# pattern for a table that is one file and for one that is a folder of files.
+VISITS_TABLE = "visits.parque[t]"
 
 
 def run_conversion_kpi(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
-                       file_glob: str | None = VISITS_FILES) -> DataFrame:
+                       file_glob: str | None = None) -> DataFrame:
     """Process all available visit files into the running conversion KPI."""
     stream = kpis.visit_stream(spark, source, schema, file_glob)
     q = kpis.start_complete(kpis.conversion_counts(stream), sink, checkpoint)
@@ -30,7 +32,7 @@ def run_conversion_kpi(spark: SparkSession, source: str, schema, checkpoint: str
 
 
 def run_monthly_revenue(spark: SparkSession, source: str, schema, checkpoint: str, sink: str,
-                        file_glob: str | None = VISITS_FILES) -> DataFrame:
+                        file_glob: str | None = None) -> DataFrame:
     """Process all available visit files into running monthly revenue."""
     stream = kpis.visit_stream(spark, source, schema, file_glob)
     q = kpis.start_complete(kpis.monthly_revenue_running(stream), sink, checkpoint)
@@ -42,14 +44,14 @@ def stream_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion KPI kept current while visit rows arrive."""
     base = work_path(spark, "streams", "conversion_kpi", uuid.uuid4().hex)
     schema = read_visits(spark, data_dir).schema
-    return run_conversion_kpi(spark, data_dir, schema, f"{base}/checkpoint", f"{base}/sink")
+    return run_conversion_kpi(spark, f"{data_dir.rstrip('/')}/{VISITS_TABLE}", schema, f"{base}/checkpoint", f"{base}/sink")
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue kept current while visit rows arrive, each visit once."""
     base = work_path(spark, "streams", "monthly_revenue", uuid.uuid4().hex)
     schema = read_visits(spark, data_dir).schema
-    return run_monthly_revenue(spark, data_dir, schema, f"{base}/checkpoint", f"{base}/sink")
+    return run_monthly_revenue(spark, f"{data_dir.rstrip('/')}/{VISITS_TABLE}", schema, f"{base}/checkpoint", f"{base}/sink")
 
 
 # Reference SQL (DuckDB over the tables as views): the final result once every row has arrived.

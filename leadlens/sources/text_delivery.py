@@ -20,10 +20,10 @@ TRUE_TOKENS = ["True", "true", "1"]
 FALSE_TOKENS = ["False", "false", "0"]
 
 # A decimal number with an optional exponent.
-NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer, optionally written with a zero fraction such as 4.0.
-INTEGER_SHAPE = r"^[+-]?[0-9]+(\.0*)?$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+(\.0*)?\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _FLOAT_TYPES = {"float", "double"}
@@ -31,7 +31,7 @@ _FLOAT_TYPES = {"float", "double"}
 
 def unquote(c: Column) -> Column:
     """Remove one enclosing pair of double quotes."""
-    return F.when(c.rlike(r'^"[\s\S]*"$') & (F.length(c) >= 2),
+    return F.when(c.rlike(r'^"[\s\S]*"\z') & (F.length(c) >= 2),
                   F.substr(c, F.lit(2), F.length(c) - 2)
                   ).otherwise(c)
 
