@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,11 +16,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-@lru_cache(maxsize=4)
+_known_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+    """``base`` to the powers 0, 1, 2 and so on; the latest tables are kept for the next batch."""
+    if (base, size) not in _known_powers:
+        if len(_known_powers) >= 2 * len(MULTIPLIERS):
+            _known_powers.clear()
+        powers = np.full(size, base, np.uint64)
+        powers[0] = 1
+        _known_powers[base, size] = np.cumprod(powers, dtype=np.uint64)
+    return _known_powers[base, size]
 
 
 class WordWindows:
