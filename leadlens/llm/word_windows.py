@@ -16,18 +16,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-_known_powers: dict[tuple[int, int], np.ndarray] = {}
+_known_powers: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, size: int) -> np.ndarray:
-    """``base`` to the powers 0, 1, 2 and so on; the latest tables are kept for the next batch."""
-    if (base, size) not in _known_powers:
-        if len(_known_powers) >= 2 * len(MULTIPLIERS):
-            _known_powers.clear()
+    """``base`` to the powers 0, 1, 2 and so on, at least ``size`` of them; the longest table is kept."""
+    if len(_known_powers.get(base, ())) < size:
         powers = np.full(size, base, np.uint64)
         powers[0] = 1
-        _known_powers[base, size] = np.cumprod(powers, dtype=np.uint64)
-    return _known_powers[base, size]
+        _known_powers[base] = np.cumprod(powers, dtype=np.uint64)
+    return _known_powers[base]
 
 
 class WordWindows:
