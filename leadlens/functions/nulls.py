@@ -13,12 +13,6 @@ def _is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (FloatType, DoubleType))
 
 
-def is_missing(df: DataFrame, name: str) -> Column:
-    """True where column ``name`` is null, or NaN in a float column."""
-    c = F.col(name)
-    return (c.isNull() | F.isnan(c)) if _is_float(df, name) else c.isNull()
-
-
 def is_present(df: DataFrame, name: str) -> Column:
     """True where column ``name`` holds a usable value."""
     c = F.col(name)

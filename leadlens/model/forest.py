@@ -20,7 +20,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,29 @@ class ForestParams:
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
 
+    def classifier(self, features: int) -> RandomForestClassifier:
+        """The untrained forest for that many features."""
+        return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                      numTrees=self.num_trees, maxDepth=self.max_depth,
+                                      minInstancesPerNode=self.min_leaf, maxBins=self.max_bins,
+                                      featureSubsetStrategy=str(max(1, math.isqrt(features))), seed=self.seed,
+                                      maxMemoryInMB=self.max_memory_mb, cacheNodeIds=self.cache_node_ids)
+
+
+@dataclass(frozen=True)
+class BoostedParams:
+    """Gradient-boosted trees: each round fits a shallow tree to what the earlier ones miss."""
+
+    rounds: int = 30
+    max_depth: int = 4
+    step: float = 0.2
+    seed: int = SEED
+
+    def classifier(self, features: int) -> GBTClassifier:
+        """The untrained boosted trees; every tree may use all features."""
+        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=self.rounds,
+                             maxDepth=self.max_depth, stepSize=self.step, seed=self.seed)
+
 
 LEAD_PARAMS = ForestParams(num_trees=200, max_depth=10, min_leaf=5)
 ENGAGEMENT_PARAMS = ForestParams(num_trees=100, max_depth=10)
@@ -109,17 +132,12 @@ class ForestScorer:
         return list(zip(self.layout.names(), [float(v) for v in imp]))
 
 
-def _pipeline(layout: FeatureLayout, params: ForestParams, scaled: bool) -> Pipeline:
+def _pipeline(layout: FeatureLayout, params: ForestParams | BoostedParams, scaled: bool) -> Pipeline:
     slots = layout.slots()
-    subset = str(max(1, int(math.floor(math.sqrt(len(slots))))))
     return Pipeline(stages=[
         SQLTransformer(statement=layout.sql(scaled)),
         VectorAssembler(inputCols=slots, outputCol="features"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                               numTrees=params.num_trees, maxDepth=params.max_depth,
-                               minInstancesPerNode=params.min_leaf, maxBins=params.max_bins,
-                               featureSubsetStrategy=subset, seed=params.seed,
-                               maxMemoryInMB=params.max_memory_mb, cacheNodeIds=params.cache_node_ids),
+        params.classifier(len(slots)),
     ])
 
 
@@ -128,7 +146,7 @@ def labelled_rows(df: DataFrame, inputs: list[str], label: str = LABEL) -> DataF
     return df.where(all_present(df, [label, *inputs]))
 
 
-def fit_forest(train: DataFrame, layout: FeatureLayout, params: ForestParams,
+def fit_forest(train: DataFrame, layout: FeatureLayout, params: ForestParams | BoostedParams,
                label: str = LABEL, scaled: bool = True) -> ForestScorer:
     """Fit the pipeline on labelled rows with balancing weights."""
     prepared = with_class_weight(train, label).withColumn("label", F.col(label).cast("double"))
@@ -164,7 +182,7 @@ def _evaluate(scorer: ForestScorer, split: DataFrame, label: str) -> DataFrame:
     return metrics
 
 
-def train_lead_model(visits: DataFrame, params: ForestParams = LEAD_PARAMS, parts=LEAD_PARTS,
+def train_lead_model(visits: DataFrame, params: ForestParams | BoostedParams = LEAD_PARAMS, parts=LEAD_PARTS,
                      key: str = "visit_id", label: str = LABEL, numeric=None,
                      categorical=None) -> tuple[ForestScorer, DataFrame]:
     """Fit the lead model and return it with per-split metrics.
@@ -173,6 +191,7 @@ def train_lead_model(visits: DataFrame, params: ForestParams = LEAD_PARAMS, part
     Levels are frozen from all labelled complete rows, scaling statistics
     from the training rows only.  ``numeric`` and ``categorical`` replace the
     default inputs, for example to leave out inputs that describe the outcome.
+    ``params`` also picks the kind of model: a forest or boosted trees.
     """
     numeric = list(numeric) if numeric is not None else LEAD_NUMERIC
     categorical = list(categorical) if categorical is not None else LEAD_CATEGORICAL

@@ -45,15 +45,27 @@ def money_value(col: str) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def money_parts(col: str) -> tuple[Column, Column]:
+    """The two sums behind a money total, the exact decimal and what it can't hold.
+
+    Sums of either part can be summed again; :func:`money_total` joins them.
+    """
+    exact = F.col(col).try_cast(MONEY_DECIMAL)
+    return F.sum(exact), F.sum(money_value(col) - F.coalesce(exact.cast("double"), F.lit(0.0)))
+
+
+def money_total(exact: Column, left_over: Column) -> Column:
+    """The double that the two parts of a money total stand for, null when nothing is summed."""
+    return F.coalesce(decimal_to_double(exact), F.lit(0.0)) + left_over
+
+
 def money_sum_or_null(col: str) -> Column:
     """Sum of a money column, null when nothing is summed.
 
     Exact for whatever fits the decimal; what it can't hold, very large values
     and digits past the sixth decimal, is summed as doubles beside it.
     """
-    exact = F.col(col).try_cast(MONEY_DECIMAL)
-    left_over = F.sum(money_value(col) - F.coalesce(exact.cast("double"), F.lit(0.0)))
-    return F.coalesce(decimal_to_double(F.sum(exact)), F.lit(0.0)) + left_over
+    return money_total(*money_parts(col))
 
 
 def money_mean(col: str) -> Column:

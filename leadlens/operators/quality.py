@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day
@@ -33,12 +33,6 @@ def with_broken_rules(df: DataFrame, rules=None, name: str = "broken") -> DataFr
     return df.withColumn(name, F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in rs])))
 
 
-def validate_visits(df: DataFrame, key: str = "visit_id") -> DataFrame:
-    """One row per row breaking at least one rule: key and the broken rule names."""
-    checked = with_broken_rules(df)
-    return checked.where(F.size("broken") > 0).select(key, "broken")
-
-
 def split_by_rules(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with their broken rule names)."""
     checked = with_broken_rules(df)
@@ -49,8 +43,21 @@ def split_by_rules(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_visits(df: DataFrame, key: str = "visit_id") -> DataFrame:
     """One row per key, for tables whose rows sharing a key are whole copies.
 
-    A hash aggregate on the key keeps the first copy; partial aggregation
-    drops copies map-side before the shuffle, and each key group is a handful
-    of copies, so no task sees a hot group.
+    Rows are dealt out by key first, so whole rows are exchanged and sorted
+    once; a key has a handful of copies, so no task sees a hot group.
+    """
+    return df.repartition(key).dropDuplicates([key])
+
+
+def add_new_visits(visits: DataFrame, delivery: DataFrame, key: str = "visit_id") -> DataFrame:
+    """``visits`` and the delivered rows with a key that it lacks, one row per key.
+
+    The result has the columns of ``visits``; one that the delivery lacks is
+    null in its rows.  Delivered rows without a key are left out.
     """
-    return df.dropDuplicates([key])
+    new = delivery.where(F.col(key).isNotNull())
+    new = new.select(*(F.col(f.name).cast(f.dataType) if f.name in new.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in visits.schema.fields))
+    both = visits.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    held_first = F.row_number().over(Window.partitionBy(key).orderBy("_new"))
+    return both.withColumn("_place", held_first).where("_place = 1").drop("_new", "_place")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_key, month_label, quarter_label
 from ..functions.labels import health_band, money_label, percent_label, fixed, HEALTH_TARGET
-from .base import count_true, money_mean, money_sum, over_all, rank_rows, rate_percent, with_visit_day
+from .base import count_true, money_mean, money_parts, money_sum, money_total, over_all, rank_rows, rate_percent, with_visit_day
 
 
 def conversion_kpi(df: DataFrame, prior_factor: float = 0.9) -> DataFrame:
@@ -256,3 +256,39 @@ def rep_product_matrix(df: DataFrame) -> DataFrame:
         money_sum("revenue_impact").alias("revenue"))
     return agg.select("sales_rep", "product", "visits", "deals",
                       rate_percent(F.col("deals"), F.col("visits")).alias("rate"), "revenue")
+
+
+def _for_each_pick(df: DataFrame) -> DataFrame:
+    """Each row once per pick of country and customer type that it falls under; null means any."""
+    country, kind, any_ = F.col("country"), F.col("customer_type"), F.lit(None).cast("string")
+    pick = lambda c, k: F.struct(c.alias("country"), k.alias("customer_type"))
+    picks = F.array_compact(F.array(
+        pick(any_, any_), F.when(country.isNotNull(), pick(country, any_)), F.when(kind.isNotNull(), pick(any_, kind)),
+        F.when(country.isNotNull() & kind.isNotNull(), pick(country, kind))))
+    return df.withColumn("pick", F.explode(picks)).drop("country", "customer_type")
+
+
+def executive_cube(df: DataFrame) -> DataFrame:
+    """The figures of :func:`segment_kpis` for every quarter with any or one country and customer type.
+
+    Visits are first added up per country, type, quarter and rep, and visitors
+    reduced to distinct ones, so only those small tables are repeated per pick.
+    """
+    cell = ["quarter", "country", "customer_type"]
+    v = with_visit_day(df).where(F.col("visit_day").isNotNull()).withColumn("quarter", quarter_label())
+    exact, rest = money_parts("revenue_impact")
+    cells = v.groupBy(*cell, "sales_rep").agg(
+        F.count(F.lit(1)).alias("visits"), count_true("conversion").alias("conversions"),
+        exact.alias("exact"), rest.alias("rest"))
+    of_rep = lambda c: F.sum(F.when(F.col("sales_rep").isNotNull(), F.col(c)))
+    kpis = _for_each_pick(cells).groupBy("pick", "quarter").agg(
+        F.sum("visits").alias("visits"), F.sum("conversions").alias("conversions"),
+        F.coalesce(money_total(F.sum("exact"), F.sum("rest")), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(money_total(of_rep("exact"), of_rep("rest")), F.lit(0.0)).alias("rep_revenue"),
+        F.count_distinct("sales_rep").alias("reps"))
+    visitors = v.where(F.col("client_ip").isNotNull()).select(*cell, "client_ip").distinct()
+    users = _for_each_pick(visitors).groupBy("pick", "quarter").agg(F.count_distinct("client_ip").alias("users"))
+    return kpis.join(users, ["pick", "quarter"], "left").select(
+        "pick.country", "pick.customer_type", "quarter", "visits", "conversions",
+        rate_percent(F.col("conversions"), F.col("visits")).alias("rate"), "total_revenue",
+        F.try_divide("rep_revenue", "reps").alias("mean_rep_revenue"), F.coalesce("users", F.lit(0)).cast("long").alias("users"))

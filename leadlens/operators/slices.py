@@ -115,12 +115,3 @@ def dimension_values(df: DataFrame, text_dims=("sales_rep", "country", "customer
     w = Window.partitionBy("dimension").orderBy("sort_num", "value")
     return distinct.select("dimension", "value",
                            F.row_number().over(w).cast("int").alias("position"))
-
-
-def complete_groups(domain: DataFrame, agg: DataFrame, key: str, fill: dict) -> DataFrame:
-    """Align an aggregate to a list of expected keys, filling absent groups.
-
-    ``domain`` holds the expected keys (and any order columns); keys of
-    ``agg`` outside the domain are left out.
-    """
-    return domain.join(agg, key, "left").fillna(fill)

@@ -8,7 +8,7 @@ merge map-side and stay a few kilobytes per group whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import quarter_label, week_ending
@@ -88,23 +88,26 @@ def bounce_by_device(df: DataFrame) -> DataFrame:
 
 def quarter_over_quarter(df: DataFrame, quarter: str | None = None) -> DataFrame:
     """Users and sessions of a quarter (the busiest by default) against the
-    latest earlier quarter that has rows, with deltas."""
+    latest earlier quarter that has rows, with deltas.
+
+    Visits are aggregated once; what follows works on one row per quarter.
+    """
     per_q = _with_quarter(df).groupBy("quarter").agg(
         F.count_distinct("client_ip").alias("users"),
-        F.count("session_duration").alias("sessions"))
-    current = F.lit(quarter) if quarter is not None else busiest_quarter_label(df)
-    cur = per_q.where(F.col("quarter") == current)
-    # The previous observed quarter: the largest label below the current one,
-    # fetched as a one-row scalar subquery instead of a join.
-    prev = (per_q.where(F.col("quarter") < current).orderBy(F.desc("quarter")).limit(1)
-                 .select(F.struct("quarter", "users", "sessions")).scalar())
-    prev_users = F.coalesce(prev["users"], F.lit(0)).cast("long")
-    prev_sessions = F.coalesce(prev["sessions"], F.lit(0)).cast("long")
-    return cur.select(
-        "quarter", "users", "sessions", prev["quarter"].alias("previous_quarter"),
-        prev_users.alias("previous_users"), prev_sessions.alias("previous_sessions"),
-        (F.col("users") - prev_users).alias("users_delta"),
-        (F.col("sessions") - prev_sessions).alias("sessions_delta"))
+        F.count("session_duration").alias("sessions"),
+        F.count(F.lit(1)).alias("rows"))
+    before = F.lag(F.struct("quarter", "users", "sessions")).over(Window.orderBy("quarter"))
+    placed = per_q.withColumn("previous", before)
+    if quarter is not None:
+        current = placed.where(F.col("quarter") == quarter)
+    else:
+        current = placed.orderBy(F.desc("rows"), F.asc("quarter")).limit(1)
+    known = current.select(
+        "quarter", "users", "sessions", F.col("previous.quarter").alias("previous_quarter"),
+        F.coalesce("previous.users", F.lit(0)).cast("long").alias("previous_users"),
+        F.coalesce("previous.sessions", F.lit(0)).cast("long").alias("previous_sessions"))
+    return known.select("*", (F.col("users") - F.col("previous_users")).alias("users_delta"),
+                        (F.col("sessions") - F.col("previous_sessions")).alias("sessions_delta"))
 
 
 def share(df: DataFrame, column: str) -> DataFrame:

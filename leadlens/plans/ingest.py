@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import duckdb_sql as sql
-from ..operators.quality import dedupe_visits as dedupe, split_by_rules, validate_visits as validate
+from ..operators.quality import add_new_visits, dedupe_visits as dedupe, split_by_rules
 from ..session import work_path
-from ..sources.sinks import export_csv, read_csv_text, write_table
+from ..sources.sinks import export_csv, read_csv_text, read_typed_csv, write_table
 from ..sources.tables import read_visit_text, read_visits
 from ..sources.text_delivery import coerce_numeric as coerce, type_text_columns
 
@@ -34,6 +34,21 @@ def ingest_visit_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def load_delivery(spark: SparkSession, visits: DataFrame, csv_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files into the visit table: (updated visits, quarantined rows), both stored.
+
+    The files are typed by header name.  Visits already held keep their row,
+    new ones are added once.  Delivered rows with values that don't parse are
+    also stored apart with the names of the bad columns.
+    """
+    base = _run_folder(spark, "load_delivery")
+    write_table(read_typed_csv(spark, csv_path, multi_line=True), f"{base}/typed")
+    typed = spark.read.parquet(f"{base}/typed")
+    write_table(typed.where(F.size("bad_columns") > 0), f"{base}/quarantine")
+    write_table(add_new_visits(visits, typed), f"{base}/visits")
+    return spark.read.parquet(f"{base}/visits"), spark.read.parquet(f"{base}/quarantine")
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, bounce flag and rating of the text delivery as doubles."""
     text = read_visit_text(spark, data_dir).select("visit_id", "conversion", "bounce_rate", "feedback_rating")
@@ -67,11 +82,6 @@ def export_visits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_text(spark, path, visits.columns)
 
 
-def validation_report(visits: DataFrame) -> DataFrame:
-    """Rows breaking a rule with the rule names (no tables written)."""
-    return validate(visits)
-
-
 # Reference SQL (DuckDB over the tables as views) stating what each job returns.
 
 DEDUPE_VISITS_SQL = "SELECT DISTINCT * FROM visits"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.labels import score_band, score_tier
-from ..model.forest import (ForestScorer, load_scorer, save_scorer, train_engagement_model,
+from ..model.forest import (BoostedParams, ForestScorer, load_scorer, save_scorer, train_engagement_model,
                             train_lead_model as fit_lead)
 from ..operators.base import rank_rows
 from ..operators.scoring import PROBA, acceptance, best_new_leads as best_leads
@@ -23,7 +23,8 @@ from ..session import data_key, work_path
 from ..sources.sinks import write_table
 from ..sources.tables import read_lead_batch, read_visits, read_whatif
 
-_TRAINERS = {"lead": fit_lead, "engagement": train_engagement_model}
+_TRAINERS = {"lead": fit_lead, "engagement": train_engagement_model,
+             "boosted": lambda visits: fit_lead(visits, BoostedParams())}
 # Bumped whenever training or the stored layout changes, so older stores are not reused.
 STORE_FORMAT = "6"
 
@@ -69,6 +70,7 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str = "lead") -> tupl
         fit = uuid.uuid4().hex
         save_scorer(scorer, f"{folder}/{fit}")
         metrics.withColumn("fit", F.lit(fit)).write.mode("append").parquet(f"{folder}/metrics")
+        metrics.unpersist()
         found = _load(spark, folder)
     return found[0], found[1], folder
 
@@ -106,6 +108,28 @@ def score_lead_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def select_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the forest with boosted trees on validation rows and save the better one.
+
+    Both learn from the same training rows; test rows only report quality.
+    The chosen model is saved under ``models/chosen``, ready to score new leads.
+    """
+    scorers, figures = {}, []
+    for name, kind in (("forest", "lead"), ("boosted", "boosted")):
+        scorers[name], metrics, _ = fitted_model(spark, data_dir, kind)
+        of = lambda split, value: F.max(F.when(F.col("split") == split, F.col(value)))
+        figures.append(metrics.agg(of("validation", "roc_auc").alias("validation_roc_auc"),
+                                   of("test", "accuracy").alias("accuracy"), of("test", "roc_auc").alias("roc_auc"))
+                       .select(F.lit(name).alias("model"), "*"))
+    # Two rows of figures reach the Spark driver.
+    rows = figures[0].unionByName(figures[1]).collect()
+    best = max(rows, key=lambda r: (r.validation_roc_auc or 0.0, r.model == "forest")).model
+    save_scorer(scorers[best], work_path(spark, "models", "chosen", uuid.uuid4().hex))
+    compared = acceptance(spark.createDataFrame(rows, figures[0].schema))
+    return compared.select("model", "validation_roc_auc", F.col("accuracy").alias("test_accuracy"),
+                           F.col("roc_auc").alias("test_roc_auc"), (F.col("model") == best).alias("chosen"), "accepted")
+
+
 def best_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new leads most likely to convert by the stored lead model, for follow-up."""
     scorer, _, _ = fitted_model(spark, data_dir, "lead")

@@ -10,6 +10,8 @@ a single result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ from ..model.split import assign_split
 from ..operators import profile, sales, scoring, traffic
 from ..operators.slices import filter_rep, filter_segment
 from ..schema import ENGAGEMENT_INPUTS
+from ..session import work_path
+from ..sources.sinks import write_table
 from ..sources.tables import read_visits
 from .models import fitted_model
 from .slices import REP_SLICE, SEGMENT
 
+
 class ReportBundle(dict):
     """Named result tables of one report; ``release()`` frees the cached slices."""
 
@@ -129,26 +134,36 @@ def as_table(bundle: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _stored(spark: SparkSession, name: str, bundle: ReportBundle) -> DataFrame:
+    """The stacked bundle as a stored table; what the bundle kept in memory is freed."""
+    path = work_path(spark, "reports", name, uuid.uuid4().hex)
+    try:
+        write_table(as_table(bundle), path)
+    finally:
+        bundle.release()
+    return spark.read.parquet(path)
+
+
 def executive_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executive bundle over the standard segment, with the stored lead model."""
     scorer, _, _ = fitted_model(spark, data_dir, "lead")
-    return as_table(executive_report(read_visits(spark, data_dir), scorer, **SEGMENT))
+    return _stored(spark, "executive", executive_report(read_visits(spark, data_dir), scorer, **SEGMENT))
 
 
 def traffic_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic bundle over the standard segment."""
     seg = dict(SEGMENT)
-    return as_table(traffic_report(read_visits(spark, data_dir), seg["countries"], seg["customer_types"],
-                                   seg["quarter"]))
+    return _stored(spark, "traffic", traffic_report(
+        read_visits(spark, data_dir), seg["countries"], seg["customer_types"], seg["quarter"]))
 
 
 def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales bundle over the standard rep slice, with the stored lead model."""
     scorer, _, _ = fitted_model(spark, data_dir, "lead")
-    return as_table(sales_report(read_visits(spark, data_dir), scorer, **REP_SLICE))
+    return _stored(spark, "sales", sales_report(read_visits(spark, data_dir), scorer, **REP_SLICE))
 
 
 def statistical_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistical bundle over the whole visit table, with the stored engagement model."""
     scorer, _, _ = fitted_model(spark, data_dir, "engagement")
-    return as_table(statistical_report(read_visits(spark, data_dir), scorer))
+    return _stored(spark, "statistical", statistical_report(read_visits(spark, data_dir), scorer))

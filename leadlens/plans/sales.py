@@ -88,6 +88,11 @@ def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.segment_kpis(filter_segment(read_visits(spark, data_dir), **SEGMENT))
 
 
+def executive_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs for every country, customer type and quarter a dashboard user can pick."""
+    return ops.executive_cube(read_visits(spark, data_dir))
+
+
 def rep_quarter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's quarterly deals, rate and revenue."""
     return ops.rep_quarter_scorecard(read_visits(spark, data_dir))
@@ -225,6 +230,21 @@ SELECT visits, conversions, CASE WHEN visits = 0 THEN 0.0 ELSE conversions * CAS
 FROM t, r
 """
 
+EXECUTIVE_CUBE_SQL = f"""
+WITH v AS (SELECT *, {sql.quarter()} AS quarter FROM ({sql.VISITS_WITH_DAY}) d WHERE visit_day IS NOT NULL),
+s AS (
+  SELECT country, customer_type, quarter, CAST(COUNT(*) AS BIGINT) AS visits,
+         CAST(COALESCE(COUNT_IF(conversion), 0) AS BIGINT) AS conversions, {sql.money_sum0()} AS total_revenue,
+         {sql.money_sum0("CASE WHEN sales_rep IS NOT NULL THEN revenue_impact END")} AS rep_revenue,
+         COUNT(DISTINCT sales_rep) AS reps, CAST(COUNT(DISTINCT client_ip) AS BIGINT) AS users
+  FROM v
+  GROUP BY GROUPING SETS ((quarter), (quarter, country), (quarter, customer_type), (quarter, country, customer_type))
+  HAVING (GROUPING(country) = 1 OR country IS NOT NULL) AND (GROUPING(customer_type) = 1 OR customer_type IS NOT NULL))
+SELECT country, customer_type, quarter, visits, conversions, conversions * CAST(100 AS DOUBLE) / visits AS rate,
+       total_revenue, CASE WHEN reps > 0 THEN rep_revenue / reps END AS mean_rep_revenue, users
+FROM s
+"""
+
 REP_QUARTER_SCORECARD_SQL = f"""
 WITH v AS ({sql.VISITS_WITH_DAY})
 SELECT sales_rep, {sql.quarter()} AS quarter, CAST(COUNT(*) AS BIGINT) AS visits,

@@ -91,11 +91,6 @@ def profiled_numeric_columns(df: DataFrame, key: str = KEY) -> list[str]:
     return [name for _, name, _ in numeric_fields(df) if name != key]
 
 
-def float_columns(df: DataFrame) -> list[str]:
-    """Columns where NaN is possible and counts as missing."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (FloatType, DoubleType))]
-
-
 def require_columns(df: DataFrame, columns, what: str = "operator") -> None:
     """Raise ``ValueError`` naming every listed column the table lacks."""
     missing = [c for c in columns if c not in df.columns]

@@ -10,8 +10,8 @@ same rows again, and readers drop such repeats.
 
 Late rows count whatever their lateness: the aggregates carry no watermark,
 so their state is one row per output key (one row, or one per month).  The
-dedupe of re-delivered visits keeps every seen key in state; on a cluster
-use the RocksDB state store provider for it.
+dedupe of re-delivered visits keeps every seen key in state, which RocksDB
+holds on disk instead of in executor memory.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from ..functions.dates import month_key, month_label, parse_day
 from ..operators.base import count_true, money_sum, rate_percent
 
 BATCH_COL = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def visit_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
@@ -78,7 +80,14 @@ def start_complete(agg: DataFrame, sink: str, checkpoint: str, available_now: bo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query keeps the settings it was started with; the session gets its own back.
+    conf = agg.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def latest_result(spark: SparkSession, sink: str) -> DataFrame:
