@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .base import spread
+# Rank error of the quantile sketches: at most this part of the rows.
+SKETCH_ACCURACY = 10_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -77,6 +78,28 @@ def positions(df: DataFrame, order: list[Column], name: str = "position",
     return running_totals(df, order, {name: F.lit(1).cast("long")}, partitions)
 
 
+def _only_near_ranks(values: DataFrame, probs: list[float]) -> DataFrame:
+    """``column`` and ``value`` rows with all values far from the wanted ranks merged.
+
+    A quantile sketch gives, per column and wanted rank, a stretch of values
+    that is sure to hold it.  Values between two stretches become the end of
+    the lower one and values before the first become minus infinity: neither
+    changes which value stands at a wanted rank.  A column of few values,
+    where the sketch's error is below one rank or so, is kept as it is.
+    """
+    margin, probs = 2 / SKETCH_ACCURACY, sorted(probs)
+    ends = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
+    # One row per column.
+    sketch = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile_approx("value", ends, SKETCH_ACCURACY).alias("ends"))
+    value, low, high = F.col("value"), lambda i: F.col("ends")[i], lambda i: F.col("ends")[i + len(probs)]
+    merged = F.when(F.col("n") <= 4 * SKETCH_ACCURACY, value)
+    for i in reversed(range(len(probs))):
+        merged = merged.when(value > high(i), high(i)).when(value >= low(i), value)
+    return values.join(F.broadcast(sketch), "column").select(
+        "column", merged.otherwise(F.lit(float("-inf"))).alias("value"))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     partitions: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of several columns in one distributed pass.
@@ -85,15 +108,15 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     column's non-null, non-NaN values with linear interpolation between order
     statistics (1, 2, 3, 10 give 1.75, 2.5, 4.75 at 0.25, 0.5, 0.75).
 
-    Values are first counted per distinct (column, value), which shrinks
-    repeated values map-side; running counts over the sorted distinct values
-    then locate the two order statistics around each wanted rank.  No task
-    ever holds a whole column.
+    Values far from the wanted ranks are merged first, so what is counted per
+    distinct (column, value) and exchanged is a small part of a long column;
+    running counts over the sorted distinct values then locate the two order
+    statistics around each wanted rank.  No task ever holds a whole column.
     """
-    stacked = spread(df.select(*columns)).selectExpr("inline(array(" + ", ".join(
+    stacked = df.selectExpr("inline(array(" + ", ".join(
         f"named_struct('column', '{c}', 'value', CAST(`{c}` AS DOUBLE))" for c in columns) + "))")
     stacked = stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = _only_near_ranks(stacked, probs).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(counts, [F.col("column"), F.col("value")], {"before": F.col("cnt")},
                          partitions, groups=["column"])
     # Column sizes, then the 0-based ranks each quantile needs.
@@ -118,6 +141,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("lo"),
         F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("hi"))
     frac = F.col("h") - F.floor("h")
-    value = F.when(F.col("hi").isNull(), F.col("lo")).otherwise(
+    # Equal neighbours need no interpolation, and infinite ones allow none.
+    value = F.when(F.col("hi").isNull() | (F.col("hi") == F.col("lo")), F.col("lo")).otherwise(
         F.col("lo") + (F.col("hi") - F.col("lo")) * frac)
     return both.select("column", "prob", value.alias("value"))
