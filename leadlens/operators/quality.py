@@ -33,6 +33,11 @@ def with_broken_rules(df: DataFrame, rules=None, name: str = "broken") -> DataFr
     return df.withColumn(name, F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in rs])))
 
 
+def validate_visits(df: DataFrame, key: str = "visit_id") -> DataFrame:
+    """One row per row breaking at least one rule: key and the broken rule names."""
+    return split_by_rules(df)[1].select(key, "broken")
+
+
 def split_by_rules(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with their broken rule names)."""
     checked = with_broken_rules(df)
