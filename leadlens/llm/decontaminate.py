@@ -1,14 +1,16 @@
 """Find passages of benchmark texts in documents with Wu-Manber multi-pattern search.
 
 The search works on words: a block is the last two words under the cursor.  A
-shift table says how far the cursor can move without missing a pattern, the
-patterns that end in the block are looked up by it, and each is then compared
-word by word.
+shift table says how far the cursor can move without missing a pattern.  Where
+it can't move, the hash of the words up to the cursor selects a bucket of
+patterns, and each of these is compared word by word.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlens.llm.store import release, stored
+
 #: Maps A-Z to lower case and every ASCII character that isn't part of a word to a blank.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
@@ -27,46 +31,76 @@ def benchmark_words(text: bytes | None) -> list[bytes]:
 
 
 class PatternSearch:
-    """Wu-Manber search for word sequences of one length."""
-
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]], length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.items = patterns
-        self.farthest = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list[tuple[bytes, ...]]] = defaultdict(list)
-        for pattern in patterns:
-            for end in range(self.block, length + 1):
-                part = pattern[end - self.block:end]
-                self.shift[part] = min(self.shift.get(part, self.farthest), length - end)
-            self.ending[pattern[-self.block:]].append(pattern)
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
-        """Start position and pattern of every occurrence, from left to right."""
-        end, shift, farthest, size, length = self.length, self.shift, self.farthest, self.block, self.length
-        while end <= len(words):
-            part = tuple(words[end - size:end])
-            step = shift.get(part, farthest)
-            if step:
-                end += step
+    """Wu-Manber search for all stretches of ``length`` words in some texts.
+
+    The texts stay one list of words, and every table holds numbers only: some
+    20 bytes per word, whatever the length.  Bucket hashes cover the whole
+    stretch, so texts written from one template don't crowd a bucket.
+    """
+
+    def __init__(self, texts: list[tuple[str | None, list[bytes]]], length: int):
+        self.length, self.block = length, min(2, length)
+        self.items, self.first = [item for item, _ in texts], [0]
+        self.words: list[bytes] = []
+        size = sum(len(words) for _, words in texts)
+        self.mask = (1 << (2 * size).bit_length()) - 1
+        self.shift = bytearray([min(length - self.block + 1, 255)]) * (self.mask + 1)
+        self.bucket = array("i", [0]) * (self.mask + 1)  # the end of a stretch with this hash
+        self.next_in_bucket = array("i", [0]) * (size + 1)
+        self.next_equal = array("i", [0]) * (size + 1)
+        for _, words in texts:
+            self._add(words)
+
+    def _add(self, words: list[bytes]) -> None:
+        offset = len(self.words)
+        self.words += words
+        self.first.append(len(self.words))
+        for end in range(self.block, len(words) + 1):
+            slot = hash(tuple(words[end - self.block:end])) & self.mask
+            self.shift[slot] = min(self.shift[slot], max(self.length - end, 0))
+            if end < self.length:
                 continue
-            found = tuple(words[end - length:end])
-            for pattern in self.ending[part]:
-                if pattern == found:
-                    yield end - length, pattern
-            end += 1
+            stretch, place = words[end - self.length:end], offset + end
+            equal = self._find(stretch)
+            if not equal:
+                slot = hash(tuple(stretch)) & self.mask
+                self.next_in_bucket[place], self.bucket[slot] = self.bucket[slot], place
+            elif max(equal, self.next_equal[equal]) <= offset:  # once per text
+                self.next_equal[place], self.next_equal[equal] = self.next_equal[equal], place
+
+    def _find(self, stretch: list[bytes]) -> int:
+        """Where the first equal stretch ends; 0 if there is none."""
+        place = self.bucket[hash(tuple(stretch)) & self.mask]
+        while place and self.words[place - self.length:place] != stretch:
+            place = self.next_in_bucket[place]
+        return place
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Start in ``words`` and place in the texts of every stretch that both have, from left to right."""
+        end, shift, mask, size, length = self.length, self.shift, self.mask, self.block, self.length
+        while end <= len(words):
+            step = shift[hash(tuple(words[end - size:end])) & mask]
+            if not step and (place := self._find(words[end - length:end])):
+                yield end - length, place
+            end += step or 1
+
+    def holders(self, place: int) -> Iterator[str]:
+        """The identifiers of the texts that have the stretch at this place."""
+        while place:
+            item = self.items[bisect_left(self.first, place) - 1]
+            if item is not None:
+                yield item
+            place = self.next_equal[place]
 
 
 def build_searches(texts: list[tuple[str | None, bytes | None]], window: int) -> list[PatternSearch]:
-    """One search per pattern length: full windows, and whole texts shorter than a window."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+    """One search for full windows, and one per length of the texts shorter than a window."""
+    by_length: dict[int, list[tuple[str | None, list[bytes]]]] = defaultdict(list)
     for item, text in texts:
         words = benchmark_words(text)
-        size = min(window, len(words))
-        for start in range(len(words) - size + 1 if size else 0):
-            by_length[size][tuple(words[start:start + size])].update([] if item is None else [item])
-    return [PatternSearch(dict(patterns), size) for size, patterns in sorted(by_length.items())]
+        if words:
+            by_length[min(window, len(words))].append((item, words))
+    return [PatternSearch(own, length) for length, own in sorted(by_length.items())]
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
@@ -82,7 +116,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                            max_block_bytes: int = 32 << 20) -> DataFrame:
+                            max_block_bytes: int = 16 << 20) -> DataFrame:
     """One row per document: ``id``, ``n_words``, ``n_hit``, ``spans``, ``items``.
 
     A benchmark text is searched as all its windows of ``window`` words, or as a
@@ -97,7 +131,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     row.  Other columns are not read.
 
     The benchmark is searched in blocks of about ``max_block_bytes`` of text, each
-    of them one pass over the documents, so no task holds more than a block.
+    of them one pass over the documents.  What a pass finds is stored before the
+    next one starts, so neither a task nor the driver holds more than a block.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -107,7 +142,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
                         F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
     for block in range(n_blocks):
         texts = [tuple(row) for row in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()]
-        found = _search_block(found, texts, window, last=block == n_blocks - 1)
+        last = block == n_blocks - 1
+        searched = _search_block(found, texts, window, last)
+        if not last:
+            searched = stored(searched, "searched")
+            if block:
+                release(docs.sparkSession, found)
+        found = searched
     return found
 
 
@@ -124,9 +165,10 @@ def _search_block(found: DataFrame, texts: list, window: int, last: bool) -> Dat
                 hits = old_spans.as_py()
                 hits, hit_items = list(zip(hits[::2], hits[1::2])), set(old_items.as_py())
                 for one in searches:
-                    for start, pattern in one.occurrences(words):
-                        hits.append((start, start + one.length))
-                        hit_items |= one.items[pattern]
+                    seen = list(one.occurrences(words))
+                    hits += [(start, start + one.length) for start, _ in seen]
+                    for place in {place for _, place in seen}:
+                        hit_items.update(one.holders(place))
                 merged = merge_spans(hits)
                 n_words.append(len(words))
                 n_hit.append(sum(merged[1::2]) - sum(merged[::2]))
