@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.store import stored
+from leadlens.llm.text import bind
 
 #: Credentials that are reported wherever they stand, in report order.
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -18,6 +19,7 @@ LOGIN = r"""(?i:client_?id|user_?name|login|account)["']?\x20*[:=]\x20*["']?[A-Z
 PLAIN_KEY = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{32,}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"""(?:https?|jdbc:[a-z]+|[a-z]+sql|mongodb|redis|amqp|s3)://[^\x00-\x20"'<>]+"""
 
+RUN = 256
 KINDS = ["assign", "access", "hex", "login", "key", "endpoint"]
 #: The part each kind plays in a credential.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
@@ -29,14 +31,15 @@ def match_spans(text: Column, pattern: str, kind: str, group: int = 0, min_group
 
     The texts between the matches and the matches themselves alternate, so
     their lengths add up to the positions.  Matches whose ``group`` is shorter
-    than ``min_group`` are left out after matching.
+    than ``min_group`` are left out after matching.  Matches are added up in
+    runs of ``RUN``: appending copies an array, which a text with very many of
+    them could not afford for each one.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     values = (F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
               if group else sizes)
-    span = "struct<kind:int,start:int,end:int>"
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
 
     def step(state: Column, match: Column) -> Column:
         start = state["at"] + match["gap"]
@@ -49,7 +52,15 @@ def match_spans(text: Column, pattern: str, kind: str, group: int = 0, min_group
     matches = F.zip_with(F.arrays_zip(sizes.alias("size"), values.alias("value")), gaps,
                          lambda m, gap: F.struct(gap.alias("gap"), m["size"].alias("size"), m["value"].alias("value")))
     matches = F.filter(matches, lambda m: m["size"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(matches, first, step)["spans"]).otherwise(first["spans"])
+    runs = bind(matches, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / RUN).cast("int")),
+                                                  lambda k: F.slice(all_, k * RUN + 1, F.lit(RUN))))
+
+    def add_run(state: Column, run: Column) -> Column:
+        done = F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return bind(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(state["runs"], d["spans"]).alias("runs")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<kind:int,start:int,end:int>>>").alias("runs"))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(runs, start, add_run)["runs"])).otherwise(none)
 
 
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:

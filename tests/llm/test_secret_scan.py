@@ -31,6 +31,14 @@ def test_base_spans_match_plain_python(spark):
         assert spans(got[i], "base") == base_spans(text), text
 
 
+def test_very_many_matches_in_one_text(spark):
+    text = " ".join(f"https://db.example.org/{i} token=abcdef{i}" for i in range(1500))
+    got = by_id(find_secrets(documents(spark, [text])))[0]
+    links = [(KINDS.index("endpoint"), m.start(), m.end()) for m in re.finditer(r"https://\S+", text)]
+    assert spans(got, "base") == base_spans(text)
+    assert spans(got, "spans") == sorted(base_spans(text) + links, key=lambda s: s[1])
+
+
 def test_weak_parts_need_a_partner_in_scope(spark):
     key, far = "Zm9vYmFy" * 5, "lorem ipsum " * 40
     access = "AKIA" + "B" * 16
