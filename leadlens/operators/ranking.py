@@ -7,7 +7,7 @@ table of per-partition offsets gives exact global results.  A hot order key
 is split across partitions by the trailing order columns, so one value
 holding a third of the rows does not land in one task.
 
-The partitioned rows are checkpointed once (see :func:`running_totals`), so
+The partitioned rows are checkpointed once (see :func:`_fixed`), so
 these helpers need ``spark.checkpoint.dir`` to name a shared folder.
 """
 
@@ -27,6 +27,20 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fixed(ranged: DataFrame) -> DataFrame:
+    """The range-partitioned rows with one cut for every later use.
+
+    The range bounds are sampled from the input, whose order after a shuffle
+    is not fixed: a re-evaluation could cut the ranges elsewhere.  A reliable
+    checkpoint (in spark.checkpoint.dir) prevents that and survives the loss of
+    an executor.
+    """
+    kept = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return fixed
+
+
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
                    partitions: int | None = None, groups: list[str] | None = None) -> DataFrame:
     """Add, per row, the sum of each value over all rows before it in ``order``.
@@ -48,13 +62,7 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
         "*",
         *[F.coalesce(F.sum(f"_v_{k}").over(before), F.lit(0)).alias(f"_l_{k}") for k in names],
         *[F.coalesce(F.sum(f"_v_{k}").over(whole), F.lit(0)).alias(f"_t_{k}") for k in names])
-    # The range bounds are sampled from the input, whose order after a shuffle
-    # is not fixed: a re-evaluation could cut the ranges elsewhere.  A reliable
-    # checkpoint (in spark.checkpoint.dir) fixes one cut for both uses below
-    # and survives the loss of an executor.
-    kept = local.persist(StorageLevel.MEMORY_AND_DISK)
-    local = kept.checkpoint(eager=True)
-    kept.unpersist()
+    local = _fixed(local)
     # One row per range partition: a table of at most `n` rows.
     totals = local.groupBy("_part").agg(*[F.first(f"_t_{k}").alias(f"_t_{k}") for k in names])
     prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,8 +82,20 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
 
 def positions(df: DataFrame, order: list[Column], name: str = "position",
               partitions: int | None = None) -> DataFrame:
-    """0-based global position of each row in ``order``."""
-    return running_totals(df, order, {name: F.lit(1).cast("long")}, partitions)
+    """0-based global position of each row in ``order``.
+
+    Rows are exchanged once: their place inside a sorted range is a row number
+    that Spark counts per partition.
+    """
+    ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+    # The upper bits of this id are the partition, the lower 33 count its rows.
+    placed = _fixed(ranged.withColumn("_id", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_id", 33))
+    # One row per range partition.
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before")
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, place.alias(name))
 
 
 def _only_near_ranks(values: DataFrame, probs: list[float]) -> DataFrame:
