@@ -204,19 +204,24 @@ def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFram
         read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
         small = lambda name: [unsqueeze(x, np.uint32) for x in table.column(name).to_pylist()]
         contexts, sizes, counts = read("contexts", np.uint64), small("sizes"), np.concatenate(small("counts"))
-        followers = [low | high.astype(np.uint64) << np.uint64(32) for low, high in zip(read("low", np.uint32), read("high", np.uint8))]
-        seen = np.flatnonzero(counts)
+        followers = np.concatenate(read("high", np.uint8)).astype(np.uint64)
+        followers <<= np.uint64(32)
+        followers |= np.concatenate(read("low", np.uint32))
         distinct, rank = np.unique(np.concatenate(contexts), return_inverse=True)
-        pairs = np.repeat(rank.astype(np.uint64) << np.uint64(FOLLOWER_BITS), np.concatenate(sizes)) | np.concatenate(followers)
-        pairs, counts = pairs[seen], counts[seen].astype(np.int64)
+        pairs = np.repeat(rank.astype(np.uint64) << np.uint64(FOLLOWER_BITS), np.concatenate(sizes))
+        pairs |= followers
+        pairs, counts = pairs[counts > 0], counts[counts > 0]
         order = np.argsort(pairs)
         pairs, counts = pairs[order], counts[order]
-        first = np.flatnonzero(np.append(True, np.diff(pairs) != 0)) if len(pairs) else order
-        pairs, counts = pairs[first], np.add.reduceat(counts, first) if len(first) else counts
+        del order, rank  # a shard's arrays are what fills a worker's memory
+        first = np.flatnonzero(np.append(True, np.diff(pairs) != 0)) if len(pairs) else np.empty(0, np.int64)
+        pairs, counts = pairs[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts.astype(np.int64)
         trie = Trie(distinct[pairs >> np.uint64(FOLLOWER_BITS)], pairs & np.uint64((1 << FOLLOWER_BITS) - 1), counts, discount)
-        replies = [trie.lookup(*asked) for asked in zip(contexts, sizes, followers)]
+        del pairs, counts, first
+        asked = np.split(followers, np.cumsum([s.sum() for s in sizes])[:-1].astype(np.int64))
+        replies = [tuple(map(squeeze, trie.lookup(*question))) for question in zip(contexts, sizes, asked)]
         return pa.table({"batch": table.column("batch"), "shard": table.column("shard"),
-                         "own": pa.array([squeeze(own) for own, _ in replies]), "rest": pa.array([squeeze(rest) for _, rest in replies])})
+                         "own": pa.array([own for own, _ in replies]), "rest": pa.array([rest for _, rest in replies])})
 
     return (packed.mapInArrow(ask, "batch long, shard int, contexts binary, sizes binary, low binary, high binary, counts binary")
             .groupBy("shard").applyInArrow(answer, "batch long, shard int, own binary, rest binary"))
