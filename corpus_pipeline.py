@@ -36,7 +36,7 @@ def _without(keyed: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or doubtful and from a bad host."""
+    """Drop documents that are too short, too repetitive, full of symbols, or doubtful and from a bad host."""
     keyed = _keyed(docs)
     return _without(keyed, judge_documents(keyed, id_col="key"), ~F.col("kept"))
 

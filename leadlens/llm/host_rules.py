@@ -48,36 +48,47 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return measured.select("id", "host", *(F.col(c).cast("long").alias(name) for name, c in names.items()))
 
 
-def host_failure_rates(judged: DataFrame) -> DataFrame:
+def host_failure_rates(judged: DataFrame, clean_share: float) -> DataFrame:
     """Failure rate per host, shrunk towards the rate that hosts have in general.
 
     The prior is a beta distribution with the mean and variance of the hosts'
     own rates (method of moments), so a host with few documents is judged
     mostly by what is usual and a large one by its own record.
+
+    ``otherwise_clean`` is for judging one failed document of the host: without
+    that document, the shrunk rate is at most ``clean_share`` of the usual one.
     """
     hosts = (judged.where(F.col("host").isNotNull()).groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")))
+             .agg(F.count("*").alias("n"), F.sum((F.col("base_failed") | F.col("many_symbols")).cast("long")).alias("failed")))
     rate = F.col("failed") / F.col("n")
     prior = (hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"))
              .select("mean", F.when(F.col("var") > 0, F.greatest(
                  F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1, F.lit(1.0)))
                  .otherwise(F.lit(1.0)).alias("strength")))
+
+    def shrunk(failed: Column, n: Column) -> Column:
+        return (failed + F.col("mean") * F.col("strength")) / (n + F.col("strength"))
+
     return hosts.join(F.broadcast(prior)).select(  # the prior is one row
-        "host", ((F.col("failed") + F.col("mean") * F.col("strength"))
-                 / (F.col("n") + F.col("strength"))).alias("host_rate"))
+        "host", shrunk(F.col("failed"), F.col("n")).alias("host_rate"),
+        (shrunk(F.col("failed") - 1, F.col("n") - 1) <= clean_share * F.col("mean")).alias("otherwise_clean"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                     max_host_rate: float = 0.5, max_symbol_percent: int = 10,
-                    max_dup_line_percent: int = 30) -> DataFrame:
+                    max_dup_line_percent: int = 30, clean_share: float = 0.25) -> DataFrame:
     """Quality measures and a verdict for every document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows.  Such a
-    document is not kept.  A host whose shrunk failure rate exceeds
-    ``max_host_rate`` is distrusted: its other documents must also have few
-    symbols and few repeated lines.  Documents of other hosts are kept.
+    document is not kept.  Nor is one with more symbols than
+    ``max_symbol_percent`` of its words, unless its host is otherwise clean: a
+    shrunk failure rate of at most ``clean_share`` of the usual one.  Both kinds
+    of failure count in a host's rate.
+
+    Repeated lines alone are no sign of a bad text.  They count against a
+    document only where the host's rate exceeds ``max_host_rate``.
 
     A null or empty text has no words and fails; a document without host is
     judged by its own text alone.  Each row is judged for itself, so repeated
@@ -85,10 +96,13 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     aggregated by host and joined back without the texts.
     """
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    symbols = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
     judged = stored(text_measures(docs, id_col, text_col, host_col)
-                    .withColumn("base_failed", (F.col("n_words") < min_words) | repeats), "text-measures")
-    strict = ((100 * F.col("n_symbols") <= max_symbol_percent * F.col("n_words"))
-              & (100 * F.col("n_dup_lines") <= max_dup_line_percent * F.col("n_lines")))
+                    .withColumns({"base_failed": (F.col("n_words") < min_words) | repeats, "many_symbols": symbols}),
+                    "text-measures")
+    few_dup_lines = 100 * F.col("n_dup_lines") <= max_dup_line_percent * F.col("n_lines")
     trusted = F.coalesce(F.col("host_rate"), F.lit(0.0)) <= max_host_rate
-    return (judged.join(host_failure_rates(judged), "host", "left")
-            .withColumn("kept", ~F.col("base_failed") & (trusted | strict)))
+    excused = F.coalesce(F.col("otherwise_clean"), F.lit(False))
+    return (judged.join(host_failure_rates(judged, clean_share), "host", "left")
+            .withColumn("kept", ~F.col("base_failed") & (~F.col("many_symbols") | excused) & (trusted | few_dup_lines))
+            .drop("many_symbols", "otherwise_clean"))

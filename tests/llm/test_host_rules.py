@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm.host_rules import judge_documents
@@ -45,6 +46,18 @@ def test_bad_hosts_lose_doubtful_documents_only(spark):
     assert 0 < got[304]["host_rate"] < 1
 
 
+def test_symbols_count_at_ordinary_hosts(spark):
+    clean = " ".join(f"clean{i}" for i in range(60))
+    symbols, repeated = clean + " #" * 20, f"{clean}\nnote\nnote"
+    # Of ten texts, every host has a short one, one full of symbols and one with a repeated line.
+    texts = ["too short", symbols, repeated] + [clean] * 7
+    rows = [(10 * host + i, text, f"host{host}") for host in range(6) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [(100, symbols, None)], "doc_id long, text string, source string")
+    got = by_id(judge_documents(docs))
+    assert {i for i, row in got.items() if not row["kept"]} == {10 * host + i for host in range(6) for i in (0, 1)} | {100}
+    assert not got[1]["base_failed"] and got[1]["host_rate"] == pytest.approx(0.2)
+
+
 def test_all_hosts_alike_and_empty_table(spark):
     docs = documents(spark, ["word " * 3] * 3).withColumn("source", F.col("doc_id").cast("string"))
     assert {r["kept"] for r in judge_documents(docs).collect()} == {False}
