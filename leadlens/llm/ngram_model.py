@@ -33,12 +33,13 @@ END, START = b" ", b"  "  # not words: those hold no blank
 FOLLOWER_BITS = 40  # tell apart the words that follow one context
 CODE_STEPS = 256  # codes of probabilities per power of ten
 BATCH_BYTES = 6 << 20
+TEXT_LEVEL = 5  # of compression: texts are stored once and exchanged once
 
 
-def squeeze(values: np.ndarray | bytes) -> bytes:
+def squeeze(values: np.ndarray | bytes, level: int = 1) -> bytes:
     """Compressed bytes, with their length in front."""
     data = values if isinstance(values, bytes) else values.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", level).compress(data, asbytes=True)
 
 
 def unsqueeze(data: bytes, kind: type = np.uint8) -> np.ndarray:
@@ -142,7 +143,7 @@ def _pack(rows: DataFrame) -> DataFrame:
             texts = batch.column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([first + k]), "ids": one("id"), "sizes": pa.array([squeeze(np.array([len(t) for t in texts]))]),
-                "texts": pa.array([squeeze(b"".join(texts))]), "learn": one("learn")})
+                "texts": pa.array([squeeze(b"".join(texts), TEXT_LEVEL)]), "learn": one("learn")})
 
     return rows.mapInArrow(pack, schema)
 
@@ -242,13 +243,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     Null and empty texts are an end alone.  Without training texts both scores
     rest on the base.  A null ``learn`` counts as false, and rows may repeat.
-    ``docs`` must give the same partitions when it is computed again, as tables
-    do.  Other columns are not read.
+    Other columns are not read.
     """
     n_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    packed = _pack(rows)
+    packed = stored(_pack(rows), "text-batches")  # batches are numbered by partition, so they are made only once
     totals = stored(_word_totals(packed, n_shards), "word-totals")
     n_learned, n_distinct = (n or 0 for n in totals.agg(F.sum("tokens"), F.sum("distinct")).first())
     placed = packed.repartition(n_shards, "batch")

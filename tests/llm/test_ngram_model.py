@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.llm import ngram_model
 from leadlens.llm.elias_fano import EliasFano
 from leadlens.llm.ngram_model import score_texts
+from leadlens.llm.store import stored
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
@@ -66,5 +68,23 @@ def test_scores_match_plain_python(spark, learned):
         assert row["score"] == pytest.approx(want[4], abs=want[0] / 512)  # half a step of a pair's code per token
 
 
+def test_no_text_is_lost_when_the_table_is_cut_anew(spark, scratch, monkeypatch):
+    """Spark cuts files by the number of cores, which may change while the scores are computed."""
+    documents(spark, [f"some words {i}" for i in range(40)]).repartition(4, "doc_id").write.parquet(f"{scratch}/docs")
+    cut = "spark.sql.files.maxPartitionBytes"
+
+    def stored_before_a_new_cut(df, label):
+        table = stored(df, label)
+        spark.conf.set(cut, "1000")
+        return table
+
+    monkeypatch.setattr(ngram_model, "stored", stored_before_a_new_cut)
+    try:
+        got = score_texts(spark.read.parquet(f"{scratch}/docs"), F.lit(True)).collect()
+    finally:
+        spark.conf.unset(cut)
+    assert sorted(row["id"] for row in got) == list(range(40))
+
+
 def test_empty_table(spark):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
