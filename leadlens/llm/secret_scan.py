@@ -67,21 +67,27 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have a complementary part within ``scope`` characters.
 
     An identifier or endpoint complements a secret, and a secret complements
-    both.  Positions are cut into stretches of ``scope`` characters and each
-    weak part looks into its own and the two next to it.  Parts of a kind do
-    not overlap, so a stretch holds a bounded number of them.
+    both.  It ends at most ``scope`` characters before the weak part or starts
+    at most that far after it, so only these edges are compared, however long
+    the parts are.  Edges are placed in stretches of ``scope`` characters and
+    looked up in two stretches on either side.  Parts of a kind do not overlap,
+    so a stretch holds a bounded number of their edges.
     """
     roles = F.element_at(F.array(*(F.lit(ROLES[k]) for k in KINDS)), F.col("kind") + 1)
-    placed = parts.withColumn("role", roles).withColumn("stretch", F.floor(F.col("start") / scope))
-    weak = (placed.where(F.col("kind") >= KINDS.index("login"))
-            .withColumn("stretch", F.explode(F.array(*(F.col("stretch") + d for d in (-1, 0, 1))))))
-    other = placed.select("text_key", "stretch", F.col("role").alias("other_role"),
-                          F.col("start").alias("other_start"), F.col("end").alias("other_end"))
-    near = ((F.col("start") - F.col("other_end") <= scope) & (F.col("other_start") - F.col("end") <= scope)
-            & ((F.col("other_end") <= F.col("start")) | (F.col("end") <= F.col("other_start"))))
+    placed = parts.withColumn("role", roles)
+
+    def edge(before: bool, at: str, step: int = 0) -> Column:
+        return F.struct(F.lit(before).alias("before"), F.col(at).alias("edge"),
+                        (F.floor(F.col(at) / scope) + step).alias("stretch"))
+
+    weak = placed.where(F.col("kind") >= KINDS.index("login")).select("*", F.inline(F.array(
+        edge(True, "start"), edge(True, "start", -1), edge(False, "end"), edge(False, "end", 1))))
+    other = (placed.select("text_key", "role", F.inline(F.array(edge(True, "end"), edge(False, "start"))))
+             .withColumnsRenamed({"role": "other_role", "edge": "other_edge"}))
+    gap = F.when(weak["before"], F.col("edge") - F.col("other_edge")).otherwise(F.col("other_edge") - F.col("edge"))
     fits = (F.col("role") == "secret") != (F.col("other_role") == "secret")
-    return (weak.join(other, (weak["text_key"] == other["text_key"]) & (weak["stretch"] == other["stretch"])
-                      & near & fits, "left_semi")
+    return (weak.join(other, (weak["text_key"] == other["text_key"]) & (weak["before"] == other["before"])
+                      & (weak["stretch"] == other["stretch"]) & gap.between(0, scope) & fits, "left_semi")
             .select("text_key", "kind", "start", "end").distinct())
 
 

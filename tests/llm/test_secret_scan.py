@@ -52,6 +52,19 @@ def test_weak_parts_need_a_partner_in_scope(spark):
         assert set(spans(row, "base")) <= set(spans(row, "spans"))
 
 
+def test_scope_is_measured_between_the_edges_of_parts(spark):
+    key = "Zm9vYmFy" * 5
+    cases = [(size, offset, gap, swap) for size in (20, 150, 450) for offset in (0, 10, 190) for gap in (1, 195, 200, 201)
+             for swap in (False, True)]
+    texts = []
+    for size, offset, gap, swap in cases:
+        parts = ["AKIA" + "B" * (size - 4), key]
+        texts.append(" " * offset + (" " * gap).join(parts[::-1] if swap else parts))
+    got = by_id(find_secrets(documents(spark, texts)))
+    for i, (_, _, gap, _) in enumerate(cases):
+        assert (KINDS.index("key") in [k for k, *_ in spans(got[i], "spans")]) == (gap <= 200), cases[i]
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "client_id=alice password=abcdefgh"
     got = find_secrets(spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")).collect()
