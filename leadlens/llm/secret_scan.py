@@ -16,7 +16,7 @@ HEX_KEY = r"[0-9a-f]{24,}"
 
 #: Parts that are reported only near a complementary part.
 LOGIN = r"""(?i:client_?id|user_?name|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]{3,}"""
-PLAIN_KEY = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{32,}(?![A-Za-z0-9+/=_-])"
+PLAIN_KEY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"""(?:https?|jdbc:[a-z]+|[a-z]+sql|mongodb|redis|amqp|s3)://[^\x00-\x20"'<>]+"""
 
 RUN = 256

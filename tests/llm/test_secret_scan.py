@@ -65,6 +65,15 @@ def test_scope_is_measured_between_the_edges_of_parts(spark):
         assert (KINDS.index("key") in [k for k, *_ in spans(got[i], "spans")]) == (gap <= 200), cases[i]
 
 
+def test_plain_keys_beside_equals_signs(spark):
+    access, key = "AKIA" + "B" * 16, "Zm9v/mFy" * 5
+    found = [f"aws_secret_access_key={key}", f"aws_secret_access_key = {key}", f"AccountKey={key}==", f"{key}="]
+    texts = [f"{access}\n{text}\n" for text in [*found, f"{key}===", f"{'N' * 40}=on"]]
+    got = by_id(find_secrets(documents(spark, texts)))
+    keys = [[texts[i][start:end] for kind, start, end in spans(got[i], "spans") if KINDS[kind] == "key"] for i in range(len(texts))]
+    assert keys == [[key], [key], [key + "=="], [key + "="], [], []]
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "client_id=alice password=abcdefgh"
     got = find_secrets(spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")).collect()
