@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, ngram_model, secret_scan,
+from leadlens.llm import (decontaminate, host_rules, language_id, line_dedup, minhash, ngram_model, secret_scan,
                           sentencepiece_codec, simhash, substring_dedup, warc)
 from leadlens.session import table_path, work_path
 
@@ -105,3 +105,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = ngram_model.score_texts(docs, fold(F.col("doc_id"), 5) != 1)
     return scored.select(F.col("id").alias("doc_id"), (fold(F.col("id"), 5) == 1).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles; the first of each group is kept."""
+    grouped = minhash.group_similar_texts(_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                          F.col("id").eqNullSafe(F.col("component")).alias("kept"))
