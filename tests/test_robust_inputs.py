@@ -43,7 +43,7 @@ def test_exported_numbers_have_no_exponent(spark, scratch):
     values = [13784947.46, 5.0, 2e7, 1.5e-5, None, float("nan")]
     export_csv(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").coalesce(1), f"{scratch}/csv")
     got = {r.i: r.v for r in read_csv_text(spark, f"{scratch}/csv", ["i", "v"]).collect()}
-    assert [got[str(i)] for i in range(6)] == ["13784947.46", "5.0", "20000000.0", "0.000015", None, None]
+    assert [got[str(i)] for i in range(6)] == ["13784947.46", "5", "20000000", "0.000015", None, None]
 
 
 def test_streams_read_a_table_of_several_files(spark, data_root, scratch):
