@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.labels import score_band, score_tier
+from ..model.diagnostics import (CALIBRATED, calibration_error, fit_calibration,
+                                 permutation_importance as input_importance, split_rows)
 from ..model.forest import (BoostedParams, ForestScorer, load_scorer, save_scorer, train_engagement_model,
                             train_lead_model as fit_lead)
 from ..operators.base import rank_rows
@@ -136,6 +139,38 @@ def best_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_leads(scorer.score(read_lead_batch(spark, data_dir)))
 
 
+def _calibration(spark: SparkSession, data_dir: str, scorer: ForestScorer, folder: str) -> IsotonicRegressionModel:
+    """The model's calibration map: loaded when stored, else fitted on validation rows and stored.
+
+    Its error on test rows, before and after, is stored beside it.
+    """
+    try:
+        fit = spark.read.parquet(f"{folder}/calibration_errors").agg(F.min("fit")).first()[0]
+    except AnalysisException:
+        fit = None
+    if fit is None:
+        visits, fit = read_visits(spark, data_dir), uuid.uuid4().hex
+        calibration = fit_calibration(scorer.score(split_rows(visits, scorer, "validation")))
+        calibration.save(f"{folder}/calibrations/{fit}")
+        errors = calibration_error(scorer.score(split_rows(visits, scorer, "test")), calibration)
+        errors.withColumn("fit", F.lit(fit)).write.mode("append").parquet(f"{folder}/calibration_errors")
+    return IsotonicRegressionModel.load(f"{folder}/calibrations/{fit}")
+
+
+def calibrated_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New leads with probabilities that match the conversion rates seen on validation rows."""
+    scorer, _, folder = fitted_model(spark, data_dir, "lead")
+    leads = read_lead_batch(spark, data_dir).select("visit_id", *scorer.inputs).dropDuplicates(["visit_id"])
+    scored = scorer.score(leads).select("visit_id", PROBA)
+    return _calibration(spark, data_dir, scorer, folder).transform(scored).select("visit_id", PROBA, CALIBRATED)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the stored lead model's quality on test rows depends on each input."""
+    scorer, _, _ = fitted_model(spark, data_dir, "lead")
+    return input_importance(split_rows(read_visits(spark, data_dir), scorer, "test"), scorer)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the lead model, save and load it, and compare both models' scores
     on every complete visit in one pass (no join)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import duckdb_sql as sql
-from ..operators import sales as ops
+from ..operators import sales as ops, series, timing
 from ..operators.slices import filter_segment
 from ..sources.tables import read_category_levels, read_visits
 
@@ -118,6 +118,16 @@ def rep_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rep_product_matrix(read_visits(spark, data_dir))
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's revenue for the next three months, with the method's past error beside a simple one's."""
+    return series.revenue_outlook(series.monthly_product_revenue(read_visits(spark, data_dir)))
+
+
+def time_to_convert_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long leads of each source stay open before they convert."""
+    return timing.time_to_convert_curve(read_visits(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the tables as views) stating what each job returns.
 
 CONVERSION_KPI_SQL = """
@@ -301,3 +311,13 @@ SELECT sales_rep, product, CAST(COUNT(*) AS BIGINT) AS visits,
 FROM visits WHERE sales_rep IS NOT NULL AND product IS NOT NULL
 GROUP BY 1, 2
 """
+
+TIME_TO_CONVERT_CURVE_SQL = f"""
+WITH v AS (SELECT DISTINCT visit_id, lead_source, conversion, CAST(time_to_convert AS DOUBLE) AS days FROM visits
+           WHERE lead_source IS NOT NULL AND conversion IS NOT NULL AND {sql.present("time_to_convert", True)}),
+c AS (SELECT lead_source, days, COUNT(*) AS leads, COUNT_IF(conversion) AS conversions FROM v GROUP BY 1, 2),
+r AS (SELECT *, SUM(leads) OVER (PARTITION BY lead_source ORDER BY days DESC) AS at_risk FROM c)
+SELECT lead_source, days, CAST(at_risk AS BIGINT) AS at_risk, CAST(conversions AS BIGINT) AS conversions,
+       product(1 - conversions / at_risk) OVER (PARTITION BY lead_source ORDER BY days) AS open_share
+FROM r WHERE conversions > 0
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import duckdb_sql as sql
 from ..session import work_path
 from ..sources.tables import read_visits
-from ..streaming import kpis
+from ..streaming import kpis, weekly
 
 # A pattern that only the visit table matches.  The file source accepts a
 # pattern for a table that is one file and for one that is a folder of files.
@@ -54,6 +54,15 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_monthly_revenue(spark, f"{data_dir.rstrip('/')}/{VISITS_TABLE}", schema, f"{base}/checkpoint", f"{base}/sink")
 
 
+def stream_weekly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly visitors and sessions kept current while visit rows arrive, late rows merged in and counted."""
+    base = work_path(spark, "streams", "weekly_traffic", uuid.uuid4().hex)
+    schema = read_visits(spark, data_dir).schema
+    stream = kpis.visit_stream(spark, f"{data_dir.rstrip('/')}/{VISITS_TABLE}", schema, max_files_per_trigger=100)
+    weekly.start_weekly_traffic(stream, base).awaitTermination()
+    return weekly.weekly_traffic(spark, base)
+
+
 # Reference SQL (DuckDB over the tables as views): the final result once every row has arrived.
 
 STREAM_CONVERSION_KPI_SQL = """

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from . import duckdb_sql as sql
-from ..operators import traffic as ops
+from ..operators import audience, series, timing, traffic as ops
+from ..session import work_path
+from ..sources.sinks import write_table
 from ..sources.tables import read_visits
 
 
@@ -69,6 +73,26 @@ def country_quarter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.country_quarter_traffic(read_visits(spark, data_dir))
 
 
+def rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active visitors per country over 1, 7 and 28 days, from daily summaries stored one partition per day.
+
+    The summaries of a new day can be appended to the folder without reading older visits.
+    """
+    path = work_path(spark, "rolling_visitors", uuid.uuid4().hex, "daily")
+    write_table(audience.daily_summaries(read_visits(spark, data_dir)).repartition("day"), path, partition_by=["day"])
+    return audience.rolling_visitors(spark.read.schema("country_code string, visitors binary, day date").parquet(path))
+
+
+def traffic_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a country's traffic moved to a new lasting level."""
+    return series.traffic_breaks(series.weekly_rows(read_visits(spark, data_dir)))
+
+
+def page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, failures and response times per page."""
+    return timing.page_health(read_visits(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the tables as views) stating what each job returns.
 
 USERS_BY_COUNTRY_SQL = """
@@ -149,3 +173,13 @@ FROM ({sql.VISITS_WITH_DAY}) v
 WHERE visit_day IS NOT NULL AND country_code IS NOT NULL
 GROUP BY 1, 2
 """
+
+PAGE_HEALTH_SQL = f"""
+WITH v AS (SELECT DISTINCT visit_id, split_part(uri_stem, '?', 1) AS page, status_code,
+                  CASE WHEN NOT {sql.is_nan("response_time")} THEN CAST(response_time AS DOUBLE) END AS seconds
+           FROM visits WHERE uri_stem IS NOT NULL)
+SELECT page, CAST(COUNT(*) AS BIGINT) AS visits,
+       CASE WHEN COUNT(status_code) > 0 THEN COALESCE(COUNT_IF(status_code >= 400), 0) / COUNT(status_code) END AS error_share,
+       quantile_cont(seconds, 0.5) AS response_p50, quantile_cont(seconds, 0.95) AS response_p95
+FROM v GROUP BY page
+"""
