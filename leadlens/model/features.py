@@ -3,10 +3,10 @@
 A :class:`FeatureLayout` is fitted once and then frozen: the category levels
 (sorted in binary text order, the first one dropped as the baseline) and the
 scaling statistics (mean and population standard deviation, a zero
-deviation replaced by 1).  It renders as one SQL projection that a
-``SQLTransformer`` stage stores inside the saved pipeline, so scoring later
-applies exactly the same levels and constants: an unseen or null level sets
-no indicator, and scores do not depend on the other rows in a batch.
+deviation replaced by 1).  The saved pipeline holds the constants in a SQL
+projection and the levels in a lookup from level to place in the feature
+vector, so scoring later applies exactly the same ones: an unseen or null level
+sets no indicator, and scores do not depend on the other rows in a batch.
 
 Only the levels and six pairs of statistics reach the Spark driver.
 """
@@ -53,8 +53,8 @@ class FeatureLayout:
         return list(self.numeric) + self.indicator_names()
 
     def slots(self) -> list[str]:
-        """Internal column names of the features (safe for any level text)."""
-        return [f"_f{i}" for i in range(len(self.names()))]
+        """Internal column names of the numeric features."""
+        return [f"_f{i}" for i in range(len(self.numeric))]
 
     def numeric_sql(self, name: str, scaled: bool = True) -> str:
         x = f"CAST({_quote_ident(name)} AS DOUBLE)"
@@ -63,15 +63,10 @@ class FeatureLayout:
             return f"(({x} - {_double(mean)}) / {_double(std)})"
         return x
 
-    def indicator_sql(self) -> list[str]:
-        return [f"CAST(({_quote_ident(c)} <=> {_quote_text(lvl)}) AS DOUBLE)"
-                for c, levels in self.categorical.items() for lvl in levels[1:]]
-
     def sql(self, scaled: bool = True) -> str:
-        """The ``SQLTransformer`` statement adding one column per feature."""
-        exprs = [self.numeric_sql(n, scaled) for n in self.numeric] + self.indicator_sql()
-        cols = ", ".join(f"{e} AS {s}" for e, s in zip(exprs, self.slots()))
-        return f"SELECT *, {cols} FROM __THIS__"
+        """The ``SQLTransformer`` statement adding one column per numeric feature."""
+        cols = ", ".join(f"{self.numeric_sql(n, scaled)} AS {s}" for n, s in zip(self.numeric, self.slots()))
+        return f"SELECT *{', ' + cols if cols else ''} FROM __THIS__"
 
     def to_json(self) -> str:
         return json.dumps({"numeric": self.numeric, "categorical": self.categorical,

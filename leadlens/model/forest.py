@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,11 +133,23 @@ class ForestScorer:
 
 
 def _pipeline(layout: FeatureLayout, params: ForestParams | BoostedParams, scaled: bool) -> Pipeline:
-    slots = layout.slots()
+    """Numerics, then one sparse vector of indicators per category, whatever its number of levels.
+
+    The lookup knows every level but the first; that one and unseen levels
+    share its last place, which the encoder leaves out.
+    """
+    encoded = [c for c, levels in layout.categorical.items() if len(levels) > 1]
+    places, flags = ([f"_{kind}{i}" for i in range(len(encoded))] for kind in ("place", "flags"))
+    lookup = [
+        *(StringIndexerModel.from_labels(layout.categorical[c][1:], inputCol=c, outputCol=place, handleInvalid="keep")
+          for c, place in zip(encoded, places)),
+        OneHotEncoder(inputCols=places, outputCols=flags),
+    ] if encoded else []
     return Pipeline(stages=[
         SQLTransformer(statement=layout.sql(scaled)),
-        VectorAssembler(inputCols=slots, outputCol="features"),
-        params.classifier(len(slots)),
+        *lookup,
+        VectorAssembler(inputCols=[*layout.slots(), *flags], outputCol="features"),
+        params.classifier(len(layout.names())),
     ])
 
 
@@ -184,8 +196,8 @@ def _evaluate(scorer: ForestScorer, split: DataFrame, label: str) -> DataFrame:
 
 def train_lead_model(visits: DataFrame, params: ForestParams | BoostedParams = LEAD_PARAMS, parts=LEAD_PARTS,
                      key: str = "visit_id", label: str = LABEL, numeric=None,
-                     categorical=None) -> tuple[ForestScorer, DataFrame]:
-    """Fit the lead model and return it with per-split metrics.
+                     categorical=None, evaluate: bool = True) -> tuple[ForestScorer, DataFrame | None]:
+    """Fit the lead model and return it with per-split metrics (none without ``evaluate``).
 
     Rows need the label and every input; copies of a key share a split.
     Levels are frozen from all labelled complete rows, scaling statistics
@@ -203,7 +215,7 @@ def train_lead_model(visits: DataFrame, params: ForestParams | BoostedParams = L
         train = split.where(F.col("split") == "train")
         layout = fit_layout(split, numeric, categorical, scale=True, scale_rows=train)
         scorer = fit_forest(train, layout, params, label)
-        metrics = _evaluate(scorer, split, label)
+        metrics = _evaluate(scorer, split, label) if evaluate else None
     finally:
         split.unpersist()
     return scorer, metrics

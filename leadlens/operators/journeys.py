@@ -2,7 +2,7 @@
 
 A visitor is one ``client_ip`` text.  A proxy address can hold a large part of
 all visits, so no step gathers a visitor's rows in one place: rows are ordered
-within slices of an hour, and only one or two summary rows per slice meet those
+within slices of a day, and only one or two summary rows per slice meet those
 of the visitor's other slices.  Copies of a visit (equal keys) count once.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_key
 from .base import money_sum, with_visit_day
 
-SLICE_MICROS = 3600 * 10**6
+SLICE_MICROS = 24 * 3600 * 10**6
 
 
 def timed_visits(visits: DataFrame, *columns: str) -> DataFrame:

@@ -13,9 +13,14 @@ these helpers need ``spark.checkpoint.dir`` to name a shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rank error of the quantile sketches: at most this part of the rows.
 SKETCH_ACCURACY = 10_000
@@ -41,30 +46,43 @@ def _fixed(ranged: DataFrame) -> DataFrame:
     return fixed
 
 
+def _sums_before(ranged: DataFrame, names: list[str]) -> DataFrame:
+    """Add to each row the sums of the columns ``_v_<name>`` over the earlier rows of its partition, as ``_l_<name>``.
+
+    Rows keep their partition and order, so nothing is exchanged.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = dict.fromkeys(names, 0)
+        for batch in batches:
+            for name in names:
+                value = batch.column(f"_v_{name}").fill_null(0).to_numpy()
+                upto = held[name] + np.cumsum(value)
+                batch = batch.append_column(f"_l_{name}", pa.array(upto - value))
+                held[name] = upto[-1] if len(upto) else held[name]
+            yield batch
+
+    return ranged.mapInArrow(add, T.StructType([*ranged.schema, *(T.StructField(f"_l_{n}", T.LongType()) for n in names)]))
+
+
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
                    partitions: int | None = None, groups: list[str] | None = None) -> DataFrame:
     """Add, per row, the sum of each value over all rows before it in ``order``.
 
-    ``values`` maps output column names to numeric expressions.  The sums are
-    exclusive (the row itself is not included).  ``order`` should be a total
+    ``values`` maps output column names to whole-number expressions.  The sums
+    are exclusive (the row itself is not included).  ``order`` should be a total
     order; rows that tie on every order column get distinct but arbitrary
     places among themselves.  With ``groups`` (leading columns of ``order``,
     few distinct values such as a handful of column names or splits) the
-    sums restart in each group.
+    sums restart in each group.  Rows are exchanged once.
     """
     n = _partitions(df, partitions)
     names = list(values)
-    staged = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
-    ranged = staged.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("_part")
-    local = ranged.select(
-        "*",
-        *[F.coalesce(F.sum(f"_v_{k}").over(before), F.lit(0)).alias(f"_l_{k}") for k in names],
-        *[F.coalesce(F.sum(f"_v_{k}").over(whole), F.lit(0)).alias(f"_t_{k}") for k in names])
-    local = _fixed(local)
+    staged = df.select("*", *[v.cast("long").alias(f"_v_{k}") for k, v in values.items()])
+    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    local = _fixed(_sums_before(ranged, names).withColumn("_part", F.spark_partition_id()))
     # One row per range partition: a table of at most `n` rows.
-    totals = local.groupBy("_part").agg(*[F.first(f"_t_{k}").alias(f"_t_{k}") for k in names])
+    totals = local.groupBy("_part").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_part", *[F.coalesce(F.sum(f"_t_{k}").over(prior), F.lit(0)).alias(f"_o_{k}") for k in names])

@@ -7,16 +7,21 @@ work on them is dealt out by series.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import week_ending
 from .base import money_sum, with_visit_day
 
+# What runs in Spark's Python workers travels with its code, so they don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def weekly_rows(visits: DataFrame, by: str = "country_code") -> DataFrame:
     """``by``, ``week_ending`` and ``visits`` for every week strictly between the table's first and last, 0 without rows."""

@@ -29,7 +29,7 @@ from ..sources.tables import read_lead_batch, read_visits, read_whatif
 _TRAINERS = {"lead": fit_lead, "engagement": train_engagement_model,
              "boosted": lambda visits: fit_lead(visits, BoostedParams())}
 # Bumped whenever training or the stored layout changes, so older stores are not reused.
-STORE_FORMAT = "6"
+STORE_FORMAT = "7"
 
 
 def model_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
@@ -175,7 +175,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the lead model, save and load it, and compare both models' scores
     on every complete visit in one pass (no join)."""
     visits = read_visits(spark, data_dir)
-    scorer, _ = fit_lead(visits)
+    scorer, _ = fit_lead(visits, evaluate=False)
     copy = load_scorer(spark, save_scorer(scorer, work_path(spark, "models", "copies", uuid.uuid4().hex)))
     before = scorer.score(visits, "proba_before")
     both = copy.score(before, "proba_after")

@@ -94,3 +94,17 @@ def test_neutralized_category_keeps_its_values(spark, sf001, lead):
     b = {r.visit_id: r.conversion_proba for r in as_base.collect()}
     assert a == b
     assert {r.sales_rep for r in out.collect()} == {r.sales_rep for r in scorer.scorable(visits).collect()}
+
+
+def test_training_with_thousands_of_levels(spark, scratch):
+    rep = F.format_string("rep%04d", F.col("id") % 5000)
+    visits = spark.range(8000).select(F.col("id").alias("visit_id"), (F.col("id") % 5000 < 1500).alias("conversion"),
+                                      (F.col("id") % 7).cast("double").alias("x"), rep.alias("sales_rep"))
+    scorer, metrics = train_lead_model(visits, ForestParams(num_trees=3, max_depth=3), numeric=["x"], categorical=["sales_rep"], evaluate=False)
+    assert metrics is None and len(scorer.feature_importance()) == 5000
+    # One column for the number, one place and one sparse vector for the category.
+    assert len(scorer.pipeline.transform(visits.limit(1)).columns) < 15
+    copy = load_scorer(spark, save_scorer(scorer, f"{scratch}/model"))
+    new = spark.createDataFrame([(1, 3.0, "rep0000"), (2, 3.0, "unseen"), (3, 3.0, "rep4999")], "visit_id long, x double, sales_rep string")
+    scores = {r.visit_id: r.conversion_proba for r in copy.score(new).collect()}
+    assert len(scores) == 3 and scores[1] == scores[2]
