@@ -122,7 +122,11 @@ def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], n_labels: int, epoc
 
 
 def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the scores that makes the labels most likely."""
+    """The divisor of the scores, from 0.05 to 20, that makes the labels most likely.
+
+    Where every label is found, a smaller divisor is always likelier; the lower
+    end keeps the probabilities of such models apart.
+    """
     def loss(temperature: float) -> float:
         chosen = softmax(scores / temperature)[np.arange(len(labels)), labels]
         return -np.log(np.maximum(chosen, 1e-300)).mean()
@@ -131,12 +135,14 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
-                       max_samples: int = 2000, seed: int = 7) -> LanguageModel | None:
+                       max_samples: int = 2000) -> LanguageModel | None:
     """Fit on labelled texts; rows without text or label are left out, and no rows give None.
 
     Document frequencies cover every text.  The weights and the temperature
     see about ``max_samples`` texts, shared out evenly among the labels so that
-    rare ones are learned too, each of them whole.
+    rare ones are learned too, each of them whole.  A hash of the text decides
+    which ones and in what order, so the model depends on the rows alone and
+    not on how they are partitioned; copies of a text are learned from once.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
     sizes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
@@ -150,14 +156,16 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
         for batch in by_text_size(batches):
             found = [term_frequencies(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "label": batch.column("label"), "buckets": pa.array([b.astype("<u2").tobytes() for b, _ in found], pa.binary()),
+                "key": batch.column("key"), "label": batch.column("label"), "buckets": pa.array([b.astype("<u2").tobytes() for b, _ in found], pa.binary()),
                 "shares": pa.array([s.astype("<f4").tobytes() for _, s in found], pa.binary())})
 
     share = max_samples / len(languages)
-    sample = (rows.sampleBy("label", {label: min(1.0, share / n) for label, n in sizes.items()}, seed)
-              .mapInArrow(features, "label string, buckets binary, shares binary"))
+    shares = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, share / n))))
+    drawn = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53)) < F.element_at(shares, F.col("label"))
+    sample = (rows.withColumn("key", F.xxhash64("text")).where(drawn).dropDuplicates(["key", "label"])
+              .mapInArrow(features, "key long, label string, buckets binary, shares binary"))
     data = []
-    for label, buckets, shares in sample.toLocalIterator():
+    for _, label, buckets, shares in sorted(sample.collect()):
         buckets = np.frombuffer(buckets, "<u2").astype(np.int64)
         data.append((buckets, np.frombuffer(shares, "<f4") * idf[buckets] * SCALE, languages.index(label)))
     fitting = [row for k, row in enumerate(data) if k % 5] or data

@@ -17,7 +17,8 @@ HEX_KEY = r"[0-9a-f]{24,}"
 #: Parts that are reported only near a complementary part.
 LOGIN = r"""(?i:client_?id|user_?name|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]{3,}"""
 PLAIN_KEY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,}={0,2}(?![A-Za-z0-9+/=_-])"
-ENDPOINT = r"""(?:https?|jdbc:[a-z]+|[a-z]+sql|mongodb|redis|amqp|s3)://[^\x00-\x20"'<>]+"""
+# A scheme is tried from the start of a run of letters only, so that long runs take time in step with their length.
+ENDPOINT = r"""(?:https?|jdbc:[a-z]+|(?<![a-z])[a-z]+sql|postgres|mongodb(?:\+srv)?|rediss?|amqps?|s3)://[^\x00-\x20"'<>]+"""
 
 RUN = 256
 KINDS = ["assign", "access", "hex", "login", "key", "endpoint"]
@@ -67,27 +68,25 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have a complementary part within ``scope`` characters.
 
     An identifier or endpoint complements a secret, and a secret complements
-    both.  It ends at most ``scope`` characters before the weak part or starts
-    at most that far after it, so only these edges are compared, however long
-    the parts are.  Edges are placed in stretches of ``scope`` characters and
-    looked up in two stretches on either side.  Parts of a kind do not overlap,
-    so a stretch holds a bounded number of their edges.
+    both.  A secret inside an endpoint, such as the password of a connection
+    string, has no distance from it; other parts that overlap are one text
+    read in two ways and don't complement each other.  Every part is placed in all stretches of ``scope``
+    characters that it touches, and a weak part is looked up in these and one on
+    either side.  Parts of a kind do not overlap, so a stretch holds a bounded
+    number of them.
     """
     roles = F.element_at(F.array(*(F.lit(ROLES[k]) for k in KINDS)), F.col("kind") + 1)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     placed = parts.withColumn("role", roles)
-
-    def edge(before: bool, at: str, step: int = 0) -> Column:
-        return F.struct(F.lit(before).alias("before"), F.col(at).alias("edge"),
-                        (F.floor(F.col(at) / scope) + step).alias("stretch"))
-
-    weak = placed.where(F.col("kind") >= KINDS.index("login")).select("*", F.inline(F.array(
-        edge(True, "start"), edge(True, "start", -1), edge(False, "end"), edge(False, "end", 1))))
-    other = (placed.select("text_key", "role", F.inline(F.array(edge(True, "end"), edge(False, "start"))))
-             .withColumnsRenamed({"role": "other_role", "edge": "other_edge"}))
-    gap = F.when(weak["before"], F.col("edge") - F.col("other_edge")).otherwise(F.col("other_edge") - F.col("edge"))
+    weak = placed.where(F.col("kind") >= KINDS.index("login")).withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
+    other = (placed.select("text_key", "role", "start", "end", F.explode(F.sequence(first, last)).alias("stretch"))
+             .withColumnsRenamed({"role": "other_role", "start": "other_start", "end": "other_end"}))
+    near = (F.col("start") - F.col("other_end") <= scope) & (F.col("other_start") - F.col("end") <= scope)
+    apart = (F.col("start") >= F.col("other_end")) | (F.col("other_start") >= F.col("end"))
+    apart |= (F.col("role") == "endpoint") | (F.col("other_role") == "endpoint")
     fits = (F.col("role") == "secret") != (F.col("other_role") == "secret")
-    return (weak.join(other, (weak["text_key"] == other["text_key"]) & (weak["before"] == other["before"])
-                      & (weak["stretch"] == other["stretch"]) & gap.between(0, scope) & fits, "left_semi")
+    same = (weak["text_key"] == other["text_key"]) & (weak["stretch"] == other["stretch"])
+    return (weak.join(other, same & near & apart & fits, "left_semi")
             .select("text_key", "kind", "start", "end").distinct())
 
 

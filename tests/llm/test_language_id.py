@@ -26,6 +26,14 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert {got[len(texts) + i]["lang"] for i in unknown} == {"und"} == {got[len(texts) + len(ODD_TEXTS)]["lang"]}
 
 
+def test_model_does_not_depend_on_partitioning(spark):
+    draw = random.Random(6)
+    rows = [(made_up(draw, language, 20), language) for language in SYLLABLES for _ in range(80)]
+    labelled = spark.createDataFrame(rows + rows[:50] * 3, "text string, lang string")
+    one, four = (fit_language_model(labelled.repartition(n), max_samples=150) for n in (1, 4))
+    assert (one.weights == four.weights).all() and (one.bias == four.bias).all() and one.temperature == four.temperature
+
+
 def test_no_labels_and_empty_table(spark):
     assert fit_language_model(documents(spark, ["a"])) is None
     assert by_id(identify_language(documents(spark, ["a"]), None))[0]["lang"] == "und"

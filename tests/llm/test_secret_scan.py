@@ -1,6 +1,7 @@
 """The credentials in these texts are made up for the tests."""
 
 import re
+import time
 
 from leadlens.llm.secret_scan import KINDS, find_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
@@ -74,6 +75,22 @@ def test_plain_keys_beside_equals_signs(spark):
     assert keys == [[key], [key], [key + "=="], [key + "="], [], []]
 
 
+def test_connection_strings_with_their_own_password(spark):
+    texts = ["mysql://app:x@db/?password=abcdefgh", "use postgres://db.example.org/?token=abcdefgh now", "postgres://db.example.org/",
+             "see https://example.org/" + "p-" * 700 + "?secret=abcdefgh&" + "q=1&" * 300]
+    got = by_id(find_secrets(documents(spark, texts)))
+    assert [[KINDS[k] for k, *_ in spans(got[i], "spans")] for i in range(4)] == [["endpoint", "assign"], ["endpoint", "assign"], [], ["endpoint", "assign"]]
+
+
+def test_a_million_letters_take_seconds(spark):
+    docs = documents(spark, ["z" * 1_000_000, "sql" * 300_000, "mysqlx" * 100_000 + "mysql://db password=abcdefgh"])
+    find_secrets(docs.where("doc_id < 0")).count()
+    start = time.monotonic()
+    got = by_id(find_secrets(docs))
+    assert time.monotonic() - start < 30
+    assert [len(spans(got[i], "spans")) for i in range(3)] == [0, 0, 3]
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "client_id=alice password=abcdefgh"
     got = find_secrets(spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")).collect()
