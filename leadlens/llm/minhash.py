@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from leadlens.llm.batches import by_text_size
 from leadlens.llm.components import connected_components
-from leadlens.llm.hot_keys import join_counted
+from leadlens.llm.hot_keys import join_counted, with_likely_partner
 from leadlens.llm.store import stored
 
 COORDINATES = 64
@@ -207,7 +207,7 @@ def overlapping_sets(contents: list[bytes], min_percent: int) -> Iterator[tuple[
 
 def _full_sets(docs: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
     """``root``, ``node``, ``content`` and ``n_shingles``: the shingle sets of texts that may have near copies."""
-    rows = docs.withColumnRenamed("id", "node").join(families, "node")
+    rows = with_likely_partner(docs.withColumnRenamed("id", "node"), families, "node").join(families, "node")
     schema = T.StructType([families.schema["root"], families.schema["node"], T.StructField("content", T.BinaryType()),
                            T.StructField("n_shingles", T.LongType())])
 

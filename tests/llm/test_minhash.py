@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from leadlens.llm.hot_keys import join_counted
+from leadlens.llm.hot_keys import join_counted, with_likely_partner
 from leadlens.llm.minhash import group_similar_texts, overlapping_sets, shingles, signature
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -81,3 +81,11 @@ def test_join_of_counted_keys(spark):
     partners = rows.groupBy("key").count().withColumn("name", rows["key"] * 10)
     found = join_counted(rows, partners, "key", share=5)
     assert sorted(map(tuple, found.collect())) == sorted((k % 7 if k % 2 else 0, k, (k % 7 if k % 2 else 0) * 10) for k in range(2000))
+
+
+def test_rows_with_a_partner_pass_the_filter(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "key")
+    partners = rows.where("key % 50 = 7")
+    kept = {r["key"] for r in with_likely_partner(rows, partners, "key", chunks=4).collect()}
+    assert {r["key"] for r in partners.collect()} <= kept and len(kept) < 1000
+    assert with_likely_partner(rows, partners.where("false"), "key").count() == 0
