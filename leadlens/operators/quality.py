@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day
@@ -63,6 +63,5 @@ def add_new_visits(visits: DataFrame, delivery: DataFrame, key: str = "visit_id"
     new = delivery.where(F.col(key).isNotNull())
     new = new.select(*(F.col(f.name).cast(f.dataType) if f.name in new.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in visits.schema.fields))
-    both = visits.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    held_first = F.row_number().over(Window.partitionBy(key).orderBy("_new"))
-    return both.withColumn("_place", held_first).where("_place = 1").drop("_new", "_place")
+    new = dedupe_visits(new, key).join(visits.select(key), key, "left_anti")
+    return dedupe_visits(visits, key).unionByName(new)

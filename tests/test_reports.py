@@ -5,8 +5,10 @@ import pytest
 from leadlens.model.forest import ForestParams, train_lead_model
 from leadlens.operators import sales, scoring, traffic
 from leadlens.operators.slices import filter_rep, filter_segment
-from leadlens.plans import reports
+from leadlens.model.forest import train_engagement_model
+from leadlens.plans import duckdb_sql as sql, profile, reports
 from leadlens.sources.tables import read_visits
+from tests.sqlcheck import assert_same_rows, duck
 
 
 def _rows(df):
@@ -45,3 +47,50 @@ def test_bundle_release_keeps_tables_usable(spark, sf001):
     before = _rows(bundle["device_share"])
     bundle.release()
     assert _rows(bundle["device_share"]) == before
+
+
+def test_executive_bundle_values(spark, sf001):
+    visits = read_visits(spark, sf001)
+    scorer, _ = train_lead_model(visits, ForestParams(num_trees=10, max_depth=5, min_leaf=5), evaluate=False)
+    bundle = reports.executive_report(visits, scorer, ["Germany", "India"], ["New"], "2024Q2")
+    con = duck(sf001)
+    con.execute(f"""CREATE TEMP TABLE s AS SELECT * FROM ({sql.VISITS_WITH_DAY}) WHERE country IN ('Germany', 'India')
+                    AND customer_type = 'New' AND visit_day BETWEEN DATE '2024-04-01' AND DATE '2024-06-30'""")
+    one = lambda query: con.sql(query).fetchall()[0]
+    n, won, revenue, reps = one(f"SELECT COUNT(*), COUNT_IF(conversion), {sql.money_sum0()}, COUNT(DISTINCT sales_rep) FROM s")
+    kpi = bundle["conversion_kpi"].first()
+    assert n > 50 and (kpi.visits, kpi.conversions) == (n, won) and kpi.rate == pytest.approx(100 * won / n)
+    assert bundle["health_band"].first().band == ("Poor" if 100 * won / n < 50 else "OK" if 100 * won / n < 75 else "Good")
+    assert bundle["revenue_kpi"].first()[0] == pytest.approx(revenue)
+    assert bundle["rep_performance"].first().mean_rep_revenue == pytest.approx(one(f"SELECT {sql.money_sum0()} FROM s WHERE sales_rep IS NOT NULL")[0] / reps)
+    months = con.sql(f"SELECT strftime(visit_day, '%Y-%m'), {sql.money_sum0()} FROM s GROUP BY 1 ORDER BY 1").fetchall()
+    assert [(r.month, r.revenue) for r in bundle["revenue_forecast"].orderBy("month").collect()] == months
+    countries = dict(con.sql(f"SELECT country_code, {sql.money_sum0()} FROM s WHERE country_code IS NOT NULL GROUP BY 1").fetchall())
+    assert {r[0]: r[1] for r in bundle["revenue_by_country"].select("country_code", "revenue").collect()} == countries
+    scores = scorer.score(filter_segment(visits, ["Germany", "India"], ["New"], "2024Q2")).toPandas().groupby("sales_rep").conversion_proba.mean()
+    found = {r[0]: r[1] for r in bundle["rep_effectiveness"].collect()}
+    assert found == pytest.approx(scores.to_dict())
+
+
+def test_statistical_bundle_values(spark, sf001):
+    visits = read_visits(spark, sf001)
+    engagement, metrics = train_engagement_model(visits, ForestParams(num_trees=10, max_depth=5))
+    bundle = reports.statistical_report(visits, engagement)
+    con = duck(sf001)
+    for name, query in (("dataset_overview", profile.DATASET_OVERVIEW_SQL), ("duplicate_rows", profile.DUPLICATE_ROWS_SQL),
+                        ("missing_by_column", profile.MISSING_BY_COLUMN_SQL), ("describe_numeric", profile.DESCRIBE_NUMERIC_SQL),
+                        ("duration_histogram", profile.DURATION_HISTOGRAM_SQL), ("box_stats", profile.BOX_STATS_SQL),
+                        ("top_industries", profile.TOP_INDUSTRIES_SQL)):
+        assert_same_rows(bundle[name], con, query, rel=1e-12)
+    # The bundle's held-out rows are those of the fit, and the curve alone gives its quality.
+    test = metrics.where("split = 'test'").first()
+    curve = bundle["prediction_curve"].toPandas().sort_values("position")
+    label = curve.iloc[:, -1].astype(bool)
+    ranks = curve.conversion_proba.rank()[label]
+    positives = label.sum()
+    auc = (ranks.sum() - positives * (positives + 1) / 2) / (positives * (len(curve) - positives))
+    accepted = bundle["model_acceptance"].first()
+    assert len(curve) == test.rows and accepted.roc_auc == pytest.approx(auc) == pytest.approx(test.roc_auc)
+    assert accepted.accuracy == pytest.approx(((curve.conversion_proba > 0.5) == label).mean())
+    assert accepted.accepted == (accepted.accuracy > 0.7 and auc > 0.75)
+    assert sum(r[-1] for r in bundle["probability_histogram"].collect()) == len(curve)
