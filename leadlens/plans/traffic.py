@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import duckdb_sql as sql
 from ..operators import audience, series, timing, traffic as ops
@@ -74,13 +75,15 @@ def country_quarter_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active visitors per country over 1, 7 and 28 days, from daily summaries stored one partition per day.
+    """Active visitors per country over 1, 7 and 28 days, from stored daily summaries.
 
-    The summaries of a new day can be appended to the folder without reading older visits.
+    Summaries lie in one folder per month.  Those of a new day are appended there
+    without reading older visits, and a span of days reads its months alone.
     """
     path = work_path(spark, "rolling_visitors", uuid.uuid4().hex, "daily")
-    write_table(audience.daily_summaries(read_visits(spark, data_dir)).repartition("day"), path, partition_by=["day"])
-    return audience.rolling_visitors(spark.read.schema("country_code string, visitors binary, day date").parquet(path))
+    daily = audience.daily_summaries(read_visits(spark, data_dir)).withColumn("month", F.trunc("day", "month"))
+    write_table(daily.repartition("month"), path, partition_by=["month"])
+    return audience.rolling_visitors(spark.read.schema("day date, country_code string, visitors binary, month date").parquet(path))
 
 
 def traffic_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
