@@ -1,13 +1,14 @@
-"""Score texts with a smoothed bigram model that is learned and queried in shards.
+"""Score texts with a smoothed n-gram model that is learned and queried in shards.
 
-The model is a trie of two levels.  Each shard holds some of the contexts with
+The model knows which words follow one word and, at a higher order, which ones
+follow two or more.  For each length of context it is a trie in shards.  A shard holds some of the contexts with
 the words that follow them, as Elias-Fano sequences in memory-mapped files:
 the contexts, pointers to where each one's followers start, and the followers
 themselves, offset by their context so that the whole level ascends.  A lookup
 finds the context and then searches for the follower inside its range.
 
-Texts travel in batches.  A batch sends each distinct word and word pair once,
-with its count in the training texts, and gets totals and probabilities back.
+Texts travel in batches.  A batch sends each distinct word and each distinct
+context with its followers once, with its count in the training texts, and gets totals and probabilities back.
 No task and no machine ever holds the whole model.
 """
 
@@ -57,6 +58,14 @@ def decode(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10.0 ** ((1.0 - codes) / CODE_STEPS), 0.0)
 
 
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair of hashes, their order included."""
+    value = first * np.uint64(0x9E3779B97F4A7C15) + second
+    value ^= value >> np.uint64(32)
+    value *= np.uint64(0xD6E8FEB86659FD93)
+    return value ^ (value >> np.uint64(32))
+
+
 class Trie:
     """Contexts and their followers, from sorted distinct (context, follower) pairs with counts."""
 
@@ -94,11 +103,11 @@ class TokenBatch:
         parts = [self._numbered(text.lower().split(), numbers) for text in texts]  # on bytes, both know ASCII only
         sizes = np.array([len(p) for p in parts])
         self.tokens = np.concatenate(parts)
-        self.before = np.append(1, self.tokens[:-1])
-        self.before[np.cumsum(sizes) - sizes] = 1
+        self.starts = np.cumsum(sizes) - sizes
         self.text = np.repeat(np.arange(len(texts)), sizes)
         self.learned = np.asarray(learn, bool)[self.text]
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+        self.n_shards = n_shards
         self.shards = (self.hashes % np.uint64(n_shards)).astype(np.int64)
         self.order = np.lexsort((self.hashes, self.shards))
 
@@ -112,18 +121,36 @@ class TokenBatch:
         counts = np.bincount(self.tokens[self.learned], minlength=len(self.hashes))
         return self.hashes[self.order], counts[self.order]
 
-    def pairs(self) -> tuple[np.ndarray, ...]:
+    def _previous(self, tokens: np.ndarray) -> np.ndarray:
+        """What stands one token earlier, or the start sign."""
+        before = np.append(1, tokens[:-1])
+        before[self.starts] = 1
+        return before
+
+    def contexts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The context of each token, numbered, and the hashes of all contexts of this length."""
+        before = earlier = self._previous(self.tokens)
+        hashes = self.hashes
+        for _ in range(length - 1):
+            earlier = self._previous(earlier)
+            longer, number = np.unique(before << 32 | earlier, return_inverse=True)
+            hashes = mixed(hashes[longer >> 32], self.hashes[longer & 0xFFFFFFFF])
+            before = number
+        return before, hashes
+
+    def pairs(self, before: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Distinct contexts by shard, their numbers of followers, the followers and counts, and each token's pair."""
-        rank = np.empty_like(self.order)
-        rank[self.order] = np.arange(len(self.order))
+        order = np.lexsort((hashes, hashes % np.uint64(self.n_shards)))
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         short = self.hashes & np.uint64((1 << FOLLOWER_BITS) - 1)
         by_short = np.argsort(short)
         short_rank = np.empty_like(by_short)
         short_rank[by_short] = np.arange(len(by_short))
-        pairs, place = np.unique(rank[self.before] << 32 | short_rank[self.tokens], return_inverse=True)
+        pairs, place = np.unique(rank[before] << 32 | short_rank[self.tokens], return_inverse=True)
         contexts, sizes = np.unique(pairs >> 32, return_counts=True)
         counts = np.bincount(place[self.learned], minlength=len(pairs))
-        return self.order[contexts], sizes, short[by_short[pairs & 0xFFFFFFFF]], counts, place
+        return order[contexts], sizes, short[by_short[pairs & 0xFFFFFFFF]], counts, place
 
 
 def _by_shard(shards: np.ndarray) -> list[tuple[int, slice]]:
@@ -185,17 +212,19 @@ def _word_totals(packed: DataFrame, n_shards: int) -> DataFrame:
             .groupBy("shard").applyInArrow(answer, "batch long, shard int, totals binary, tokens long, distinct long"))
 
 
-def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFrame:
-    """``batch, shard, own, rest``: codes for each distinct pair and each context of a batch."""
+def _follower_chances(packed: DataFrame, n_shards: int, discount: float, length: int) -> DataFrame:
+    """``batch, shard, own, rest``: codes for each distinct follower of a context of ``length`` tokens, and each context."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, tokens in _opened(batches, n_shards):
-            contexts, sizes, followers, counts, _ = tokens.pairs()
-            parts = _by_shard(tokens.shards[contexts])
+            before, hashes = tokens.contexts(length)
+            contexts, sizes, followers, counts, _ = tokens.pairs(before, hashes)
+            hashes = hashes[contexts]
+            parts = _by_shard((hashes % np.uint64(n_shards)).astype(np.int64))
             edge = np.append(0, np.cumsum(sizes))
             inner = [slice(edge[p.start], edge[p.stop]) for _, p in parts]
             yield pa.RecordBatch.from_pydict({
                 "batch": pa.array([row["batch"].as_py()] * len(parts)), "shard": pa.array([s for s, _ in parts], pa.int32()),
-                "contexts": pa.array([tokens.hashes[contexts[p]].tobytes() for _, p in parts]),
+                "contexts": pa.array([hashes[p].tobytes() for _, p in parts]),
                 "sizes": pa.array([squeeze(sizes[p].astype(np.uint32)) for _, p in parts]),
                 "low": pa.array([followers[p].astype(np.uint32).tobytes() for p in inner]),
                 "high": pa.array([(followers[p] >> np.uint64(32)).astype(np.uint8).tobytes() for p in inner]),
@@ -229,17 +258,20 @@ def _pair_chances(packed: DataFrame, n_shards: int, discount: float) -> DataFram
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                discount: float = 0.75, word_weight: float = 0.1) -> DataFrame:
-    """Learn a bigram model from the rows where ``learn`` holds and score every row with it.
+                discount: float = 0.75, word_weight: float = 0.1, order: int = 2) -> DataFrame:
+    """Learn an n-gram model from the rows where ``learn`` holds and score every row with it.
 
     Returns ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and
     ``score``.  Tokens are the words, with A-Z in lower case, and one end per
     text; a known one occurs in the training texts.  ``base_score`` is the log10
     probability of the tokens one by one, with half a count added to each
-    distinct token and to an unknown one.  ``score`` is that of the bigram
-    model: counts less ``discount``, what this frees given to all words as the
-    base has them, and the base itself mixed in with ``word_weight``.
-    Probabilities of pairs are rounded to steps of 1/256 of a power of ten.
+    distinct token and to an unknown one.  ``score`` is that of the n-gram
+    model.  It starts from the base and takes in contexts of one token, then of
+    two, up to ``order`` - 1: counts less ``discount``, and what this frees given to
+    all words as the shorter context has them.  A context never seen changes
+    nothing.  The base is mixed in once more with ``word_weight``.  Probabilities
+    after a context are rounded to steps of 1/256 of a power of ten.  Each order
+    above two exchanges about twice the size of the texts in addition.
 
     Null and empty texts are an end alone.  Without training texts both scores
     rest on the base.  A null ``learn`` counts as false, and rows may repeat.
@@ -254,8 +286,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     placed = packed.repartition(n_shards, "batch")
     gathered = lambda answers, *names: answers.groupBy("batch").agg(
         F.array_sort(F.collect_list(F.struct("shard", *names))).alias(names[0]))
-    answered = (placed.join(gathered(totals, "totals"), "batch")
-                .join(gathered(_pair_chances(placed, n_shards, discount), "own", "rest"), "batch"))
+    answered = placed.join(gathered(totals, "totals"), "batch")
+    for length in range(1, order):
+        chances = gathered(_follower_chances(placed, n_shards, discount, length), "own", "rest")
+        answered = answered.join(chances.withColumnRenamed("own", f"after_{length}"), "batch")
     schema = T.StructType([rows.schema["id"], *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")),
                            *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
 
@@ -265,12 +299,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             counts = np.empty(len(tokens.hashes), np.int64)
             counts[tokens.order] = joined("totals", "totals", np.int64)
             alone = (counts + 0.5) / (n_learned + 0.5 * (n_distinct + 1))
-            contexts, *_, place = tokens.pairs()
-            rest = np.zeros(len(tokens.hashes))
-            rest[contexts] = decode(joined("own", "rest", np.uint16))
-            own = decode(joined("own", "own", np.uint16))
-            base = alone[tokens.tokens]
-            pair = own[place] + rest[tokens.before] * base
+            base = chance = alone[tokens.tokens]
+            for length in range(1, order):
+                before, hashes = tokens.contexts(length)
+                contexts, *_, place = tokens.pairs(before, hashes)
+                rest = np.zeros(len(hashes))
+                rest[contexts] = decode(joined(f"after_{length}", "rest", np.uint16))
+                own = decode(joined(f"after_{length}", "own", np.uint16))
+                chance = own[place] + rest[before] * chance
             ids = row["ids"].values
             total = lambda weights: np.bincount(tokens.text, weights=weights, minlength=len(ids))
             yield pa.RecordBatch.from_pydict({
@@ -278,6 +314,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 "n_known": pa.array(total(counts[tokens.tokens] > 0).astype(np.int64)),
                 "train_tokens": pa.array(np.full(len(ids), n_learned, np.int64)),
                 "base_score": pa.array(total(np.log10(base))),
-                "score": pa.array(total(np.log10((1 - word_weight) * pair + word_weight * base)))})
+                "score": pa.array(total(np.log10((1 - word_weight) * chance + word_weight * base)))})
 
     return answered.mapInArrow(score, schema)
