@@ -59,13 +59,13 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     is_revisit = F.col("first").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}"), _header("Content-Type", "text/html; charset=utf-8"),
                     _header("Content-Length", F.col("n_bytes").cast("string")), F.lit(CRLF))
-    n_chunks = F.when(is_revisit, 1).otherwise(F.greatest(F.ceil(F.length("body") / chunk_chars), F.lit(1)))
-    chunks = records.withColumn("n_chunks", n_chunks.cast("int")).withColumn(
-        "k", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-    part = F.when(is_revisit, "").otherwise(F.substring(F.col("body"), F.col("k") * chunk_chars + 1, F.lit(chunk_chars)))
-    block = F.when(F.col("k") == 0, F.concat(http, part)).otherwise(part)
+    # One pass cuts a body; the possessive quantifier keeps the match from growing the stack.
+    pieces = (F.when(is_revisit, F.array(F.lit(""))).when(F.length("body") <= chunk_chars, F.array("body"))
+              .otherwise(F.regexp_extract_all("body", F.lit(f"(?s).{{1,{chunk_chars}}}+"), F.lit(0))))
+    chunks = records.withColumn("segmented", ~is_revisit & (F.length("body") > chunk_chars)).select(
+        "name", "url", "digest", "n_bytes", "first", "segmented", F.posexplode(pieces).alias("k", "part"))
+    block = F.when(F.col("k") == 0, F.concat(http, F.col("part"))).otherwise(F.col("part"))
     origin = F.concat(F.lit("<urn:page:"), F.coalesce("name", F.lit("")), F.lit(">"))
-    segmented = F.col("n_chunks") > 1
     continued = F.col("k") > 0
     chunks = chunks.withColumn("block", block)
     record = F.concat(
@@ -79,7 +79,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))),
         _header("WARC-Profile", F.when(is_revisit, REVISIT_PROFILE)),
-        _header("WARC-Segment-Number", F.when(segmented, (F.col("k") + 1).cast("string"))),
+        _header("WARC-Segment-Number", F.when(F.col("segmented"), (F.col("k") + 1).cast("string"))),
         _header("WARC-Segment-Origin-ID", F.when(continued, origin)),
         _header("Content-Type", F.when(~continued, "application/http; msgtype=response")),
         _header("Content-Length", F.octet_length("block").cast("string")),

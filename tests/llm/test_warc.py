@@ -29,6 +29,15 @@ def test_round_trip_with_copies_and_odd_bodies(spark, scratch):
         assert b"".join(data for _, data in parts).decode() == ((body or "") if origin == i else "")
 
 
+def test_very_long_body_in_many_parts(spark, scratch):
+    """Characters of one to four bytes take turns, with line ends between them."""
+    body = "aé\n😀\r一" * 300_000
+    write_archive(spark.createDataFrame([(1, "u", body)], "page_id long, url string, html string"), f"{scratch}/pages",
+                  chunk_chars=1000)
+    end = read_archive(spark, f"{scratch}/pages", with_data=False).where("last").collect()
+    assert [(row["payload_bytes"], row["payload_digest"]) for row in end] == [(len(body.encode()), digest(body))]
+
+
 def test_small_bodies_can_all_be_responses(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, "u", "longer"), (4, "u", "longer")],
                                   "page_id long, url string, html string")
