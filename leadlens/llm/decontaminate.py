@@ -9,6 +9,7 @@ patterns, and each of these is compared word by word.
 from __future__ import annotations
 
 import math
+import uuid
 from array import array
 from bisect import bisect_left
 from collections import defaultdict
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.llm.store import release, stored
+from leadlens.llm.worker_cache import once_per_worker
 
 #: Maps A-Z to lower case and every ASCII character that isn't part of a word to a blank.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -154,9 +156,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
 def _search_block(found: DataFrame, texts: list, window: int, last: bool) -> DataFrame:
     schema = T.StructType([f for f in found.schema if not (last and f.name == "text")])
+    block = uuid.uuid4().hex
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = build_searches(texts, window)
+        searches = once_per_worker("benchmark searches", block, lambda: build_searches(texts, window))
         for batch in batches:
             columns = {name: batch.column(name) for name in batch.schema.names}
             n_words, n_hit, spans, items = [], [], [], []
