@@ -15,7 +15,8 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """
     around = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger
               else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    smallest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Merge joins keep the links on the workers: a broadcast would pass through the Spark driver.
+    smallest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).hint("merge")
     if larger:
         moved = around.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:

@@ -89,7 +89,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block: int = 4096) ->
     rows = nodes.select("fingerprint", F.inline(tables))
     shared = rows.groupBy("table", "key").count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block).cast("int")
-    groups = (rows.join(shared, ["table", "key"])
+    groups = (rows.join(shared.hint("merge"), ["table", "key"])
               .select("table", "key", "fingerprint", F.pmod(F.xxhash64("fingerprint"), n_blocks).cast("int").alias("own"),
                       F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
               .select("table", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint")
@@ -127,11 +127,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     others.  Equal texts, repeated rows too, meet as one fingerprint before any
     comparison, however many they are.  A component in which no row has an
     identifier is null.  Other columns are not read.
+
+    All joins exchange both sides, so the Spark driver's memory does not grow
+    with the number of texts.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = connected_components(link_fingerprints(nodes.select("fingerprint"), max_distance))
-    placed = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
+    placed = nodes.join(roots.hint("merge"), nodes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    named = placed.join(placed.groupBy("root").agg(F.min("first").alias("component")), "root").select("fingerprint", "component")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    named = placed.join(placed.groupBy("root").agg(F.min("first").alias("component")).hint("merge"), "root").select("fingerprint", "component")
+    return prints.join(named.hint("merge"), "fingerprint").select("id", "fingerprint", "component")

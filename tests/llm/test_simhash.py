@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from leadlens.llm.components import connected_components
+from leadlens.llm.components import _star, connected_components
 from leadlens.llm.simhash import covering_masks, group_near_duplicates, link_fingerprints
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
@@ -79,3 +79,11 @@ def test_empty_table_and_null_ids(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b")], "doc_id long, text string")
     assert [r["component"] for r in group_near_duplicates(rows).collect()] == [4, 4, 4]
+
+
+def test_links_are_joined_without_a_broadcast(spark):
+    docs = documents(spark, [f"word{i // 2} and some more words" for i in range(60)])
+    edges = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    for found in (group_near_duplicates(docs), _star(edges, larger=True), _star(edges, larger=False)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
