@@ -60,6 +60,18 @@ def test_duplicate_rows_null_equal_null(spark):
     assert (r.rows, r.distinct_rows, r.duplicate_rows) == (3, 2, 1)
 
 
+def test_duplicate_rows_exchanges_no_values(spark):
+    nan = float("nan")
+    rows = [("a", None, 0.0, [None, 1]), ("a", None, -0.0, [None, 1]), (None, "a", 0.0, [None, 1]), ("a", "", 0.0, [None, 1]),
+            ("a", None, 0.0, [1, None]), ("a", None, nan, None), ("a", None, nan, None), ("a", None, None, None)]
+    found = profile.duplicate_rows(spark.createDataFrame(rows, "a string, b string, x double, list array<int>"))
+    assert tuple(found.first()) == (8, 6, 2)
+    wide = profile.duplicate_rows(spark.createDataFrame(rows, "a string, b string, x double, list array<int>").drop("list"))
+    assert tuple(wide.first()) == (8, 5, 3)
+    assert "hashpartitioning(a#" not in wide._jdf.queryExecution().executedPlan().toString()
+    assert tuple(profile.duplicate_rows(spark.createDataFrame([], "a int")).first()) == (0, 0, 0)
+
+
 def test_describe_interpolated_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = profile.describe(df, ["x"]).first()
