@@ -268,11 +268,25 @@ def _for_each_pick(df: DataFrame) -> DataFrame:
     return df.withColumn("pick", F.explode(picks)).drop("country", "customer_type")
 
 
+def _picks_per_visitor(visitors: DataFrame) -> DataFrame:
+    """Each quarter's visitors once per pick they count for, from distinct quarter, country, type and visitor."""
+    any_ = F.lit(None).cast("string")
+    pick = lambda c, k: F.struct(c.alias("country"), k.alias("customer_type"))
+    both = F.col("country").isNotNull() & F.col("customer_type").isNotNull()
+    seen = visitors.groupBy("quarter", "client_ip").agg(
+        F.collect_set("country").alias("countries"), F.collect_set("customer_type").alias("kinds"),
+        F.collect_list(F.when(both, pick(F.col("country"), F.col("customer_type")))).alias("pairs"))
+    return seen.select("quarter", F.explode(F.concat(
+        F.array(pick(any_, any_)), F.transform("countries", lambda c: pick(c, any_)),
+        F.transform("kinds", lambda k: pick(any_, k)), "pairs")).alias("pick"))
+
+
 def executive_cube(df: DataFrame) -> DataFrame:
     """The figures of :func:`segment_kpis` for every quarter with any or one country and customer type.
 
-    Visits are first added up per country, type, quarter and rep, and visitors
-    reduced to distinct ones, so only those small tables are repeated per pick.
+    Visits are first added up per country, type, quarter and rep, so only that
+    small table is repeated per pick.  Visitors are gathered once per quarter
+    with the picks that they count for, so none is held several times.
     """
     cell = ["quarter", "country", "customer_type"]
     v = with_visit_day(df).where(F.col("visit_day").isNotNull()).withColumn("quarter", quarter_label())
@@ -287,7 +301,7 @@ def executive_cube(df: DataFrame) -> DataFrame:
         F.coalesce(money_total(of_rep("exact"), of_rep("rest")), F.lit(0.0)).alias("rep_revenue"),
         F.count_distinct("sales_rep").alias("reps"))
     visitors = v.where(F.col("client_ip").isNotNull()).select(*cell, "client_ip").distinct()
-    users = _for_each_pick(visitors).groupBy("pick", "quarter").agg(F.count_distinct("client_ip").alias("users"))
+    users = _picks_per_visitor(visitors).groupBy("pick", "quarter").agg(F.count(F.lit(1)).alias("users"))
     return kpis.join(users, ["pick", "quarter"], "left").select(
         "pick.country", "pick.customer_type", "quarter", "visits", "conversions",
         rate_percent(F.col("conversions"), F.col("visits")).alias("rate"), "total_revenue",

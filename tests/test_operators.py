@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -72,6 +73,20 @@ def test_duplicate_rows_exchanges_no_values(spark):
     assert tuple(profile.duplicate_rows(spark.createDataFrame([], "a int")).first()) == (0, 0, 0)
 
 
+def test_executive_cube_holds_each_visitor_once(spark):
+    # Made-up visits of three visitors.
+    rows = [("01/02/2024", "x", "new", "1"), ("02/02/2024", "x", "old", "1"), ("03/02/2024", "y", "new", "1"),
+            ("03/02/2024", None, "new", "2"), ("03/02/2024", "x", None, "3"), ("03/02/2024", "x", "new", None)]
+    visits = spark.createDataFrame([(*r, "rep", True, 1.0) for r in rows], "date string, country string, customer_type string, "
+                                   "client_ip string, sales_rep string, conversion boolean, revenue_impact double")
+    cube = sales.executive_cube(visits)
+    assert {(r.country, r.customer_type): r.users for r in cube.collect()} == {
+        (None, None): 3, ("x", None): 2, ("y", None): 1, (None, "new"): 2, (None, "old"): 1,
+        ("x", "new"): 1, ("x", "old"): 1, ("y", "new"): 1}
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*pick#[^\]]*client_ip#", plan)
+
+
 def test_describe_interpolated_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = profile.describe(df, ["x"]).first()
