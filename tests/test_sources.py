@@ -83,3 +83,11 @@ def test_csv_export_then_typed_read_gives_the_table_back(spark, sf001, scratch):
                               for c, t in VISITS_COLUMNS])
     assert back.select(*visits.columns).exceptAll(cleaned).count() == 0
     assert cleaned.exceptAll(back.select(*visits.columns)).count() == 0
+
+
+def test_export_of_one_large_partition_makes_several_files(spark, scratch):
+    path = sinks.export_csv(spark.range(250_000).coalesce(1), f"{scratch}/csv")
+    back = sinks.read_csv_text(spark, path, ["id"])
+    files = back.groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 3 and max(r["count"] for r in files) == 100_000
+    assert back.agg(F.count_distinct("id")).first()[0] == 250_000
