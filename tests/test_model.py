@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from leadlens.model import features, split
+from leadlens.model.batch_scoring import Tree, positive_share
 from leadlens.model.forest import ForestParams, load_scorer, save_scorer, train_engagement_model, train_lead_model
 from leadlens.sources.tables import read_visits
 
@@ -77,6 +79,31 @@ def test_lead_model_quality_and_scores(spark, sf001, lead, scratch):
     assert alone == whole
 
 
+def test_batches_walk_each_tree():
+    # The root asks for a number above 0.5, its right child for place 2 of a category.
+    inner = dict(column=np.array([0, 0, 1, 0, 0]), low=np.array([0.5, 0, 1.5, 0, 0]), high=np.array([np.inf, 0, 2.5, 0, 0]))
+    tree = Tree(**inner, below=np.array([1, 2, 1, 1, 3, 4, 3, 3, 4, 4]), negative=np.array([0, 1, 0, 0.75, 0.5]),
+                positive=np.array([0, 0, 0, 0.25, 0.5]), depth=2)
+    rows = np.array([[0.5, 2.0], [0.6, 1.0], [0.6, 2.0], [9.0, 3.0]])
+    assert positive_share(rows, [tree, tree]).tolist() == [0.0, 0.25, 0.5, 0.25]
+
+
+def test_scores_are_those_of_the_fitted_forest(spark, sf001, lead):
+    scorer, _ = lead
+    visits = scorer.scorable(read_visits(spark, sf001)).limit(3000)
+    visits = visits.withColumn("sales_rep", F.when(F.col("visit_id") % 5 == 0, "unseen").otherwise(F.col("sales_rep"))).localCheckpoint()
+    expected = scorer.pipeline.transform(visits).select("visit_id", vector_to_array("probability")[1])
+    for scored in (scorer.score(visits), scorer.score_keep_all(visits)):
+        assert sorted(map(tuple, scored.select("visit_id", "conversion_proba").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_a_filter_on_the_score_does_not_score_twice(spark, sf001, lead):
+    scorer, _ = lead
+    likely = scorer.score(read_visits(spark, sf001)).where("conversion_proba > 0.6")
+    plan = likely._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and likely.count() > 0
+
+
 def test_engagement_model_passes_limits(spark, sf001):
     _, metrics = train_engagement_model(read_visits(spark, sf001), ForestParams(num_trees=30, max_depth=10))
     t = metrics.where("split = 'test'").first()
