@@ -125,6 +125,14 @@ def test_correlation_pairwise_complete_and_constant(spark):
     assert got[("a", "c")] is None and got[("c", "c")] is None and got[("a", "a")] == 1.0
 
 
+
+def test_correlation_expands_the_table_once(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0), (2, 2.0, 1.0), (3, 4.0, 5.0)], "visit_id long, a double, b double")
+    found = profile.correlation_matrix(df, ["a", "b"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regr_sxy(") == 1
+    got = {(r.col_a, r.col_b): r.corr for r in found.collect()}
+    assert set(got) == {("a", "a"), ("a", "b"), ("b", "a"), ("b", "b")} and got["a", "b"] == got["b", "a"]
+
 def test_histogram_edges_and_constant_values(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (10.0,), (None,)], "x double")
     got = sorted((r.bin, r.rows) for r in profile.equal_width_histogram(df, "x", 2).collect())
